@@ -13,3 +13,22 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_python_steps_by_value() -> None:
+    """Serialise this package's Python steps by value.
+
+    The few Python functions that run on executors (unzipping, the normal
+    CDF, grouped-map steps) then travel with the task, so executors need not
+    have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_python_steps_by_value()

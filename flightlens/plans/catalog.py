@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import flights
+from flightlens.plans import distributions, flights
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -28,4 +28,12 @@ QUESTIONS = {
     "parse_trip_requests": flights.parse_trip_requests,
     "unanswered_trip_requests": flights.unanswered_trip_requests,
     "hub_connection_counts": flights.hub_connection_counts,
+    "empirical_ccdf": distributions.empirical_ccdf,
+    "fit_power_law": distributions.fit_power_law,
+    "fit_lognormal": distributions.fit_lognormal,
+    "compare_distributions": distributions.compare_distributions,
+    "fitted_ccdf": distributions.fitted_ccdf,
+    "fit_power_law_by_year": distributions.fit_power_law_by_year,
+    "route_popularity_fit": distributions.route_popularity_fit,
+    "delay_tail_fit_by_carrier": distributions.delay_tail_fit_by_carrier,
 }
