@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import distributions, flights
+from flightlens.plans import distributions, flights, ingest, results
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -36,4 +36,10 @@ QUESTIONS = {
     "fit_power_law_by_year": distributions.fit_power_law_by_year,
     "route_popularity_fit": distributions.route_popularity_fit,
     "delay_tail_fit_by_carrier": distributions.delay_tail_fit_by_carrier,
+    "ingest_monthly_csv": ingest.ingest_monthly_csv,
+    "ingest_line_counts": ingest.ingest_line_counts,
+    "quarantine_bad_lines": ingest.quarantine_bad_lines,
+    "top_airports_from_csv": ingest.top_airports_from_csv,
+    "import_result_text": results.import_result_text,
+    "export_result_text": results.export_result_text,
 }

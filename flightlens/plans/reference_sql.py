@@ -20,6 +20,8 @@ SHARED_VIEWS = [
     "plan_trips",
     "airport_popularity",
     "popularity_sample",
+    "csv_classified",
+    "csv_parsed",
 ]
 
 

@@ -23,6 +23,11 @@ from flightlens.sources import storage
 
 _PART = "__partition"
 _ALL = "*"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_name(value) -> str:
+    return _NULL_PARTITION if value is None else str(value)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,13 +89,14 @@ class KeyedTable:
         m = self.manifest(version)
         if m is None:
             raise FileNotFoundError(f"no published version of table {self.path}")
-        return self._read_manifest(m, partitions)
+        names = None if partitions is None else [_partition_name(p) for p in partitions]
+        return self._read_manifest(m, names)
 
-    def _read_manifest(self, m: dict, partitions: Sequence[int] | None = None) -> DataFrame:
+    def _read_manifest(self, m: dict, names: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(m["schema"]))
         dirs = m["partitions"]
-        if partitions is not None:
-            wanted = {str(p) for p in partitions}
+        if names is not None:
+            wanted = set(names)
             dirs = {k: v for k, v in dirs.items() if k in wanted}
         if not dirs:
             return self.spark.createDataFrame([], schema)
@@ -130,17 +136,12 @@ class KeyedTable:
                 touched_df = touched_df.unionByName(delete_keys.select(self.partition_by))
             # The distinct partition values of one batch: bounded by the number
             # of partitions (years or months), never by the number of rows.
-            touched = sorted(
-                {r[0] for r in touched_df.distinct().collect() if r[0] is not None}
-            )
-            touched_names = [str(t) for t in touched]
+            touched_names = sorted({_partition_name(r[0]) for r in touched_df.distinct().collect()})
         else:
             touched_names = [_ALL]
 
         if current is not None:
-            stored = self._read_manifest(
-                current, None if self.partition_by is None else touched
-            )
+            stored = self._read_manifest(current, None if self.partition_by is None else touched_names)
         else:
             stored = None
 
