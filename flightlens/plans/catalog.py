@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import distributions, flights, ingest, results
+from flightlens.plans import corrections, distributions, flights, ingest, reports, results
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -42,4 +42,26 @@ QUESTIONS = {
     "top_airports_from_csv": ingest.top_airports_from_csv,
     "import_result_text": results.import_result_text,
     "export_result_text": results.export_result_text,
+    "validate_flight_fields": reports.validate_flight_fields,
+    "invalid_airport_codes": reports.invalid_airport_codes,
+    "unlisted_airport_codes": reports.unlisted_airport_codes,
+    "yearly_flight_counts": reports.yearly_flight_counts,
+    "load_lag_by_month": reports.load_lag_by_month,
+    "normalize_departure_times": reports.normalize_departure_times,
+    "preview_flights": reports.preview_flights,
+    "flights_with_airport_names": reports.flights_with_airport_names,
+    "carrier_depart_delay_table": reports.carrier_depart_delay_table,
+    "routes_touching_airport": reports.routes_touching_airport,
+    "route_delays_from_origin": reports.route_delays_from_origin,
+    "lookup_best_flight": reports.lookup_best_flight,
+    "monthly_carrier_delay": reports.monthly_carrier_delay,
+    "airport_daily_traffic": reports.airport_daily_traffic,
+    "airport_rank_by_year": reports.airport_rank_by_year,
+    "carrier_share_by_origin": reports.carrier_share_by_origin,
+    "route_delay_rollup": reports.route_delay_rollup,
+    "hourly_departure_delay": reports.hourly_departure_delay,
+    "cancellation_rates": reports.cancellation_rates,
+    "route_direction_asymmetry": reports.route_direction_asymmetry,
+    "carrier_route_counts": reports.carrier_route_counts,
+    "merge_flight_corrections": corrections.merge_flight_corrections,
 }

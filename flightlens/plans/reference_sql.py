@@ -20,6 +20,8 @@ SHARED_VIEWS = [
     "plan_trips",
     "airport_popularity",
     "popularity_sample",
+    "busiest_airport",
+    "current_flight_versions",
     "csv_classified",
     "csv_parsed",
 ]

@@ -42,12 +42,12 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     return v
 
 
