@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import corrections, distributions, flights, ingest, reports, results
+from flightlens.plans import corrections, distributions, flights, ingest, network, reports, results
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -64,4 +64,6 @@ QUESTIONS = {
     "route_direction_asymmetry": reports.route_direction_asymmetry,
     "carrier_route_counts": reports.carrier_route_counts,
     "merge_flight_corrections": corrections.merge_flight_corrections,
+    "reachable_airports": network.reachable_airports,
+    "airport_pagerank": network.airport_pagerank,
 }

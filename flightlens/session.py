@@ -41,6 +41,12 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir()
+    if fallback is None and sc.master.startswith("local"):
+        # A single-machine session: its own scratch folder is shared by all
+        # of its executor threads.
+        import tempfile
+
+        fallback = tempfile.mkdtemp(prefix="flightlens-checkpoints-")
     if fallback is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(fallback)
