@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import corrections, distributions, flights, ingest, network, reports, results
+from flightlens.plans import corrections, distributions, flights, ingest, network, reports, results, sketches
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -66,4 +66,7 @@ QUESTIONS = {
     "merge_flight_corrections": corrections.merge_flight_corrections,
     "reachable_airports": network.reachable_airports,
     "airport_pagerank": network.airport_pagerank,
+    "approx_delay_quantiles_by_carrier": sketches.approx_delay_quantiles_by_carrier,
+    "approx_distinct_aircraft": sketches.approx_distinct_aircraft,
+    "approx_route_heavy_hitters": sketches.approx_route_heavy_hitters,
 }
