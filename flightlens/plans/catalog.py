@@ -6,7 +6,7 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import corrections, distributions, flights, ingest, network, reports, results, sketches
+from flightlens.plans import corrections, distributions, flights, ingest, models, network, reports, results, sketches
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -69,4 +69,6 @@ QUESTIONS = {
     "approx_delay_quantiles_by_carrier": sketches.approx_delay_quantiles_by_carrier,
     "approx_distinct_aircraft": sketches.approx_distinct_aircraft,
     "approx_route_heavy_hitters": sketches.approx_route_heavy_hitters,
+    "arrival_delay_model": models.arrival_delay_model,
+    "cancellation_model": models.cancellation_model,
 }
