@@ -6,7 +6,18 @@ and by the tests.
 
 from __future__ import annotations
 
-from flightlens.plans import corrections, distributions, flights, ingest, models, network, reports, results, sketches
+from flightlens.plans import (
+    corrections,
+    distributions,
+    flights,
+    ingest,
+    models,
+    network,
+    publish,
+    reports,
+    results,
+    sketches,
+)
 
 QUESTIONS = {
     "clean_flight_records": flights.clean_flight_records,
@@ -71,4 +82,5 @@ QUESTIONS = {
     "approx_route_heavy_hitters": sketches.approx_route_heavy_hitters,
     "arrival_delay_model": models.arrival_delay_model,
     "cancellation_model": models.cancellation_model,
+    "publish_all_results": publish.publish_all_results,
 }
