@@ -61,15 +61,16 @@ def split_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_THEN_COMMA), 1)
 
 
+def unquote(f: Column) -> Column:
+    """Remove a field's surrounding quotes and undouble the quotes inside."""
+    return F.when(
+        f.startswith('"'),
+        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
+    ).otherwise(f)
+
+
 def _unquote_all(arr: Column) -> Column:
-    """Remove surrounding quotes of each field and undouble the quotes inside."""
-    return F.transform(
-        arr,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
+    return F.transform(arr, unquote)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -77,34 +78,54 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Columns: archive, member, line_no, line (as stored), text (one trailing
     carriage return removed), kind (header, empty, malformed, data), values
-    (unquoted fields of data lines), header (unquoted header names),
-    n_columns.
+    (fields of data lines, quotes still on: only the fields picked later are
+    unquoted), header (unquoted header names), n_columns.
     """
     csv = lines.where(F.lower(F.col("member")).endswith(".csv")).withColumn(
         "text", F.regexp_replace("line", "\r$", "")
     )
+    header = _unquote_all(split_fields(F.col("text")))
+    # Field positions are found once per member, on the header row.
     headers = csv.where(F.col("line_no") == 1).select(
-        *MEMBER_KEY, _unquote_all(split_fields(F.col("text"))).alias("header")
+        *MEMBER_KEY,
+        header.alias("header"),
+        *[F.array_position(header, name).cast("int").alias(_pos(name)) for name in FIELD_NAMES.values()],
     )
     with_header = csv.join(headers, MEMBER_KEY, "left").withColumn("n_columns", F.size("header"))
-    raw = split_fields(F.col("text"))
     well_formed = F.col("text").rlike(WELL_FORMED)
+    split = F.when((F.col("line_no") != 1) & (F.col("text") != "") & well_formed, split_fields(F.col("text")))
+    # Exploding a one-element array makes the split a Generate step: the
+    # optimizer cannot copy the regular expressions into every later field
+    # pick or pushed-down filter, so each line is tokenised exactly once.
+    tokens = with_header.select("*", F.explode(F.array(split)).alias("tokens"))
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(F.col("text") == "", "empty")
-        .when(~well_formed, "malformed")
-        .when(F.size(raw) != F.col("n_columns"), "malformed")
+        .when(F.col("tokens").isNull(), "malformed")
+        .when(F.size("tokens") != F.col("n_columns"), "malformed")
         .otherwise("data")
     )
-    classified = with_header.withColumn("kind", kind)
-    return classified.withColumn(
-        "values", F.when(F.col("kind") == "data", _unquote_all(raw))
-    ).select(*MEMBER_KEY, "line_no", "line", "text", "kind", "values", "header", "n_columns")
+    classified = tokens.withColumn("kind", kind)
+    return classified.select(
+        *MEMBER_KEY,
+        "line_no",
+        "line",
+        "text",
+        "kind",
+        F.when(F.col("kind") == "data", F.col("tokens")).alias("values"),
+        "header",
+        "n_columns",
+        *[_pos(name) for name in FIELD_NAMES.values()],
+    )
+
+
+def _pos(name: str) -> str:
+    return f"pos_{name}"
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("header"), name)
-    return F.when(pos > 0, F.get(F.col("values"), (pos - 1).cast("int")))
+    pos = F.col(_pos(name))
+    return F.when(pos > 0, unquote(F.get(F.col("values"), pos - 1)))
 
 
 def parse_flights(classified: DataFrame) -> DataFrame:
@@ -125,7 +146,7 @@ def parse_flights(classified: DataFrame) -> DataFrame:
         picked["crs_dep_time"].alias("crs_dep_time"),
         fields.parse_number(picked["dep_delay"]).alias("dep_delay"),
         fields.parse_number(picked["arr_delay"]).alias("arr_delay"),
-        F.slice("values", 1, KEPT_RAW_COLUMNS).alias("raw_fields"),
+        _unquote_all(F.slice("values", 1, KEPT_RAW_COLUMNS)).alias("raw_fields"),
     )
 
 
