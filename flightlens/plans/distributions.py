@@ -17,7 +17,7 @@ from flightlens.plans.flights import cleaned
 
 def popularity_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """n_flights of each three-character airport code."""
-    pop = aggregates.airport_popularity(cleaned(spark, data_dir))
+    pop = aggregates.airport_popularity(cleaned(spark, data_dir, ()))
     return pop.where(fields.is_airport_code("airport")).select("airport", "n_flights")
 
 
@@ -43,7 +43,7 @@ def fitted_ccdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity power law fitted to each year's traffic on its own."""
-    visits = cleaned(spark, data_dir).select(
+    visits = cleaned(spark, data_dir, ()).select(
         "year", F.explode(F.array("origin", "dest")).alias("airport")
     )
     per_year = (
@@ -57,7 +57,7 @@ def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-law and lognormal fits, and their test, for flights per directed route."""
     routes = (
-        aggregates.three_letter(cleaned(spark, data_dir), "origin", "dest", distinct_ends=True)
+        aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
         .groupBy("origin", "dest")
         .agg(F.count("*").alias("n"))
     )
@@ -77,7 +77,7 @@ def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_tail_fit_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, a power law fitted to its positive arrival delays."""
-    positive = cleaned(spark, data_dir).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
+    positive = cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
     fits = dist.fit_power_law(positive, "arr_delay", by=["carrier"])
     sizes = positive.groupBy("carrier").agg(F.count("*").alias("n_positive"))
     return fits.join(sizes, "carrier").select("carrier", "n_positive", "xmin", "alpha", "ks", "n_tail")

@@ -20,9 +20,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "flight_records")
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned flights of the feed in ``data_dir``."""
-    return feed.clean_flights(records(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, carry=feed.OPTIONAL_COLUMNS) -> DataFrame:
+    """The cleaned flights of the feed in ``data_dir``.
+
+    ``carry`` limits the optional columns (crs_dep_time, dep_delay) to those
+    a question uses, so the version-choosing shuffle moves less data.
+    """
+    return feed.clean_flights(records(spark, data_dir), carry)
 
 
 def clean_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures plus arrivals per airport code."""
-    return aggregates.airport_popularity(cleaned(spark, data_dir))
+    return aggregates.airport_popularity(cleaned(spark, data_dir, ()))
 
 
 def top_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -49,7 +53,7 @@ def top_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.carrier_arrival_delay(cleaned(spark, data_dir))
+    return aggregates.carrier_arrival_delay(cleaned(spark, data_dir, ()))
 
 
 def top_carriers_by_arrival_delay(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -60,7 +64,7 @@ def top_carriers_by_arrival_delay(spark: SparkSession, data_dir: str, k: int = 1
 
 
 def origin_carrier_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.origin_carrier_departure_delay(cleaned(spark, data_dir))
+    return aggregates.origin_carrier_departure_delay(cleaned(spark, data_dir, ("dep_delay",)))
 
 
 def top_carriers_by_origin(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -70,7 +74,7 @@ def top_carriers_by_origin(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def route_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.route_departure_delay(cleaned(spark, data_dir))
+    return aggregates.route_departure_delay(cleaned(spark, data_dir, ("dep_delay",)))
 
 
 def top_destinations_by_origin(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -80,7 +84,7 @@ def top_destinations_by_origin(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def route_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.route_carrier_arrival_delay(cleaned(spark, data_dir))
+    return aggregates.route_carrier_arrival_delay(cleaned(spark, data_dir, ()))
 
 
 def top_carriers_by_route(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -90,7 +94,7 @@ def top_carriers_by_route(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def best_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.best_flights(cleaned(spark, data_dir))
+    return trips.best_flights(cleaned(spark, data_dir, ("crs_dep_time",)))
 
 
 def two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from flightlens.plans.flights import cleaned
 
 
 def _network_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.three_letter(cleaned(spark, data_dir), "origin", "dest", distinct_ends=True)
+    return aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
 
 
 def reachable_airports(spark: SparkSession, data_dir: str, max_legs: int = 4) -> DataFrame:

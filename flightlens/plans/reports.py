@@ -22,18 +22,18 @@ def validate_flight_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.invalid_airport_codes(cleaned(spark, data_dir))
+    return quality.invalid_airport_codes(cleaned(spark, data_dir, ()))
 
 
 def unlisted_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-character codes of cleaned flights missing from the airport list."""
-    pop = aggregates.airport_popularity(cleaned(spark, data_dir)).where(fields.is_airport_code("airport"))
+    pop = aggregates.airport_popularity(cleaned(spark, data_dir, ())).where(fields.is_airport_code("airport"))
     listed = read_input(spark, data_dir, "airports").select("airport")
     return pop.join(listed, "airport", "left_anti")
 
 
 def yearly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.counts_through_cleaning(records(spark, data_dir), cleaned(spark, data_dir))
+    return quality.counts_through_cleaning(records(spark, data_dir), cleaned(spark, data_dir, ()))
 
 
 def load_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def flights_with_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return (
-        cleaned(spark, data_dir)
+        cleaned(spark, data_dir, ())
         .select("record_id", "origin", "dest")
         .join(side("origin"), "origin", "left")
         .join(side("dest"), "dest", "left")
@@ -88,7 +88,7 @@ def flights_with_airport_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_depart_delay_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-carrier departure delays with the delay as a 4-place decimal."""
-    rows = aggregates.origin_carrier_departure_delay(cleaned(spark, data_dir))
+    rows = aggregates.origin_carrier_departure_delay(cleaned(spark, data_dir, ("dep_delay",)))
     return rows.select(
         F.col("origin").alias("airport"), "carrier", aggregates.round_half_up("avg_dep_delay", 4).alias("dep_delay")
     )
@@ -151,7 +151,7 @@ def lookup_best_flight(
 
 
 def monthly_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = cleaned(spark, data_dir)
+    f = cleaned(spark, data_dir, ("dep_delay",))
     return f.groupBy("carrier", "year", F.month("flight_date").alias("month")).agg(
         F.count("*").alias("n_flights"),
         F.avg("arr_delay").alias("avg_arr_delay"),
@@ -162,7 +162,7 @@ def monthly_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per airport and day."""
-    ends = cleaned(spark, data_dir).select(
+    ends = cleaned(spark, data_dir, ()).select(
         "flight_date",
         F.explode(
             F.array(
@@ -187,7 +187,7 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly traffic rank of every airport and its move since the year before."""
-    visits = cleaned(spark, data_dir).select("year", F.explode(F.array("origin", "dest")).alias("airport"))
+    visits = cleaned(spark, data_dir, ()).select("year", F.explode(F.array("origin", "dest")).alias("airport"))
     per_year = (
         visits.where(fields.is_airport_code("airport"))
         .groupBy("year", "airport")
@@ -210,7 +210,7 @@ def airport_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_share_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = cleaned(spark, data_dir).groupBy("origin", "carrier").agg(F.count("*").alias("n_departures"))
+    counts = cleaned(spark, data_dir, ()).groupBy("origin", "carrier").agg(F.count("*").alias("n_departures"))
     return counts.withColumn(
         "share", F.col("n_departures") / F.sum("n_departures").over(Window.partitionBy("origin"))
     )
@@ -223,7 +223,7 @@ def route_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     origin and overall levels add those partial sums up, so the big table
     is scanned and shuffled once (a ``rollup`` would triple its rows).
     """
-    f = cleaned(spark, data_dir).where(F.col("dep_delay").isNotNull())
+    f = cleaned(spark, data_dir, ("dep_delay",)).where(F.col("dep_delay").isNotNull())
     routes = f.groupBy("origin", "dest").agg(F.sum("dep_delay").alias("s"), F.count("*").alias("n"))
     origins = routes.groupBy("origin").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     overall = origins.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).where(F.col("n") > 0)
@@ -268,7 +268,7 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_direction_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay both ways of each airport pair flown in both directions."""
-    f = aggregates.three_letter(cleaned(spark, data_dir), "origin", "dest", distinct_ends=True)
+    f = aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
     per_route = f.groupBy("origin", "dest").agg(F.count("*").alias("n"), F.avg("arr_delay").alias("avg"))
     ab = per_route.where(F.col("origin") < F.col("dest")).select(
         F.col("origin").alias("a"), F.col("dest").alias("b"), F.col("n").alias("n_ab"), F.col("avg").alias("avg_ab")
@@ -287,7 +287,7 @@ def carrier_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Aggregated per route first, so the distinct counts run over routes, not
     over flights.
     """
-    routes = cleaned(spark, data_dir).groupBy("carrier", "year", "origin", "dest").agg(F.count("*").alias("n"))
+    routes = cleaned(spark, data_dir, ()).groupBy("carrier", "year", "origin", "dest").agg(F.count("*").alias("n"))
     return routes.groupBy("carrier", "year").agg(
         F.sum("n").alias("n_flights"),
         F.count("*").alias("n_routes"),

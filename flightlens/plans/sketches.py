@@ -19,7 +19,7 @@ HEAVY_COUNTERS = 2000
 def approx_delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of arrival delay per carrier (rank error 0.1 %)."""
     return sketches.approx_quantiles(
-        cleaned(spark, data_dir), ["carrier"], "arr_delay", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], 1000
+        cleaned(spark, data_dir, ()), ["carrier"], "arr_delay", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], 1000
     )
 
 
@@ -33,6 +33,6 @@ def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes carrying at least half a percent of all cleaned flights, in one pass."""
     hits = sketches.heavy_hitters(
-        cleaned(spark, data_dir), ["origin", "dest"], HEAVY_REPORT_SHARE, HEAVY_COUNTERS
+        cleaned(spark, data_dir, ()), ["origin", "dest"], HEAVY_REPORT_SHARE, HEAVY_COUNTERS
     )
     return hits.select("origin", "dest", F.col("est").alias("est_flights"))

@@ -81,13 +81,26 @@ def current_versions(records: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def clean_flights(records: DataFrame) -> DataFrame:
+OPTIONAL_COLUMNS = ("crs_dep_time", "dep_delay")
+
+
+def clean_flights(records: DataFrame, carry: tuple[str, ...] = OPTIONAL_COLUMNS) -> DataFrame:
     """The cleaned flights: one typed row per current flight with an arrival delay.
 
     Columns: record_id, flight_date, year, carrier, flight_num, origin, dest,
     crs_dep_time (padded ``HHmm`` or null), dep_delay, arr_delay.
+
+    ``carry`` names the optional columns to keep (crs_dep_time, dep_delay).
+    The version choice is one aggregation over a struct, which the optimizer
+    cannot prune, so a question that needs neither passes ``carry=()`` and
+    shuffles only keys, ids and arrival delays.
     """
-    latest = current_versions(records, ["crs_dep_time", "dep_delay", "arr_delay"])
+    carry = tuple(c for c in OPTIONAL_COLUMNS if c in carry)
+    latest = current_versions(records, [*carry, "arr_delay"])
+    extras = {
+        "crs_dep_time": fields.pad_clock("crs_dep_time").alias("crs_dep_time"),
+        "dep_delay": fields.parse_number("dep_delay").alias("dep_delay"),
+    }
     return (
         latest.withColumn("arr_delay", fields.parse_number("arr_delay"))
         .where(F.col("arr_delay").isNotNull())
@@ -99,8 +112,7 @@ def clean_flights(records: DataFrame) -> DataFrame:
             "flight_num",
             "origin",
             "dest",
-            fields.pad_clock("crs_dep_time").alias("crs_dep_time"),
-            fields.parse_number("dep_delay").alias("dep_delay"),
+            *[extras[c] for c in carry],
             "arr_delay",
         )
     )
