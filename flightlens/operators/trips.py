@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
+from flightlens.session import cut_lineage
 
 BEST_KEY = ["origin", "dest", "am_pm", "flight_date"]
 LEG_FIELDS = ["carrier", "flight_num", "departure_time", "arr_delay"]
@@ -65,9 +66,19 @@ def _in_year(c, year: int):
     return (F.col(c) >= F.lit(dt.date(year, 1, 1))) & (F.col(c) <= F.lit(dt.date(year, 12, 31)))
 
 
+def _best_of_year(best: DataFrame, year: int) -> DataFrame:
+    """The year's best flights, materialised once in the shared checkpoint folder.
+
+    Both legs of a trip read them; without the checkpoint each leg would
+    rescan and re-clean the feed (the AM and PM filters make the two plans
+    differ, so Spark cannot reuse one shuffle for both).
+    """
+    return cut_lineage(best.where(_in_year("flight_date", year)))
+
+
 def _legs(best: DataFrame, year: int):
     """Morning first legs and afternoon second legs of one year."""
-    in_year = best.where(_in_year("flight_date", year))
+    in_year = _best_of_year(best, year)
     leg1 = in_year.where(F.col("am_pm") == "AM").select(
         F.col("origin").alias("x"),
         F.col("dest").alias("y"),
@@ -212,6 +223,8 @@ def lookup_best_flight(best: DataFrame, origin: str, dest: str, flight_date, am_
 def unanswered_trip_requests(best: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid requests without a trip, with which leg is missing."""
     ok = parse_trip_requests(requests).where(F.col("status") == "ok")
+    # Valid requests have both dates in 2008.
+    best = _best_of_year(best, 2008)
     keys1 = best.where(F.col("am_pm") == "AM").select(
         F.col("origin").alias("x"), F.col("dest").alias("y"), F.col("flight_date").alias("first_date"),
         F.lit(True).alias("has_leg1"),
