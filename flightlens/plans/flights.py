@@ -121,3 +121,14 @@ def unanswered_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.hub_connection_counts(best_flights(spark, data_dir))
+
+
+def run_clean_feed(spark: SparkSession, data_dir: str, out_path: str) -> dict:
+    """Write the cleaned flights partitioned by year and report the cleaning counts.
+
+    Returns rows read, exact repeats, superseded versions, flights dropped for
+    a missing arrival delay and flights kept (one aggregation over the feed).
+    """
+    recs = records(spark, data_dir)
+    feed.write_cleaned(feed.clean_flights(recs), out_path)
+    return feed.cleaning_report(recs).collect()[0].asDict()
