@@ -293,3 +293,20 @@ def carrier_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_routes"),
         F.count_distinct("origin").alias("n_origins"),
     )
+
+
+# Arrival within this many minutes of schedule counts as on time.
+ON_TIME_MINUTES = 15.0
+
+
+def carrier_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each carrier's cleaned flights arriving at most 15 minutes late, per month."""
+    f = cleaned(spark, data_dir, ())
+    return (
+        f.groupBy("carrier", "year", F.month("flight_date").alias("month"))
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.count_if(F.col("arr_delay") <= ON_TIME_MINUTES).alias("n_on_time"),
+        )
+        .withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))
+    )
