@@ -54,7 +54,7 @@ def reachable_pairs(edges: DataFrame, max_legs: int = 4) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-11,
+    tol: float = 1e-9,
     max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
@@ -69,7 +69,9 @@ def pagerank(
     The node table (one row per airport) then receives the dangling mass
     through a window over all nodes.  ``check_every`` steps run per Spark
     job; then the largest relative change (one number) decides whether to
-    stop below ``tol``.
+    stop below ``tol``.  The distance to the fixed point is at most
+    d / (1 - d) times the last change, so ``tol`` = 1e-9 leaves the scores
+    within about 6e-9 relative of the solution.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = cut_lineage(

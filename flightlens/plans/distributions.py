@@ -13,12 +13,17 @@ from flightlens.functions import fields
 from flightlens.operators import aggregates
 from flightlens.operators import distributions as dist
 from flightlens.plans.flights import cleaned
+from flightlens.session import cut_lineage
 
 
 def popularity_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """n_flights of each three-character airport code."""
+    """n_flights of each three-character airport code.
+
+    Checkpointed once (one row per airport): the fits read the sample in
+    several branches, and each branch would otherwise re-clean the feed.
+    """
     pop = aggregates.airport_popularity(cleaned(spark, data_dir, ()))
-    return pop.where(fields.is_airport_code("airport")).select("airport", "n_flights")
+    return cut_lineage(pop.where(fields.is_airport_code("airport")).select("airport", "n_flights"))
 
 
 def empirical_ccdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-law and lognormal fits, and their test, for flights per directed route."""
-    routes = (
+    routes = cut_lineage(
         aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
         .groupBy("origin", "dest")
         .agg(F.count("*").alias("n"))
@@ -77,7 +82,11 @@ def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_tail_fit_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, a power law fitted to its positive arrival delays."""
-    positive = cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
+    # One value per positive-delay flight: checkpointed because the fit and
+    # the sample sizes both read it.
+    positive = cut_lineage(
+        cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
+    )
     fits = dist.fit_power_law(positive, "arr_delay", by=["carrier"])
     sizes = positive.groupBy("carrier").agg(F.count("*").alias("n_positive"))
     return fits.join(sizes, "carrier").select("carrier", "n_positive", "xmin", "alpha", "ks", "n_tail")
