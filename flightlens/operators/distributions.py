@@ -11,7 +11,8 @@ How the work is spread:
 * The sample is reduced to a histogram (distinct value, count) per group
   with a partial aggregation; everything after that works on distinct
   values, never on raw rows.
-* Cumulative tail counts and tail log sums come from running window sums.
+* Cumulative tail counts and tail log sums are distributed running totals
+  over a range-partitioned sort.
 * The KS distance of a candidate cutoff needs every tail value above it, so
   the exact search costs O(D^2) for D distinct values.  Distinct values are
   cut into blocks of ``block_size``; each (candidate block, value block) pair
@@ -34,6 +35,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightlens.operators.common import attach_row
+from flightlens.operators.running import running_totals
+
 DEFAULT_BLOCK = 2048
 
 
@@ -118,19 +122,25 @@ def tail_histogram(sample: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct value: count, values at or above, and their log sum.
 
     Columns: by..., x, cnt, n_at_least, log_sum_at_least, n_total, n_distinct, idx
-    (0-based rank of x within its group, ascending).
+    (0-based rank of x within its group, ascending).  The tail sums are
+    distributed running totals (:func:`flightlens.operators.running.running_totals`),
+    so no group's distinct values need to fit in one task.
     """
     by = list(by)
     hist = sample.groupBy(*by, "x").agg(F.count("*").alias("cnt"))
-    down = Window.partitionBy(*by).orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    return (
-        hist.withColumn("n_at_least", F.sum("cnt").over(down))
-        .withColumn("log_sum_at_least", F.sum(F.col("cnt") * F.log("x")).over(down))
-        .withColumn("n_total", F.sum("cnt").over(whole))
-        .withColumn("n_distinct", F.count("*").over(whole))
-        .withColumn("idx", F.row_number().over(Window.partitionBy(*by).orderBy("x")) - 1)
+    cum = running_totals(
+        hist,
+        by,
+        [F.col("x").desc()],
+        {
+            "n_at_least": F.col("cnt"),
+            "log_sum_at_least": F.col("cnt") * F.log("x"),
+            "d_at_least": F.lit(1).cast("long"),
+        },
     )
+    groups = hist.groupBy(*by).agg(F.sum("cnt").alias("n_total"), F.count("*").alias("n_distinct"))
+    with_group = cum.join(groups, by) if by else attach_row(cum, groups)
+    return with_group.withColumn("idx", F.col("n_distinct") - F.col("d_at_least")).drop("d_at_least")
 
 
 def empirical_ccdf(df: DataFrame, x: str = "x", by: Sequence[str] = ()) -> DataFrame:
@@ -252,9 +262,7 @@ def attach_fit(rows: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame
     by = list(by)
     if by:
         return rows.join(fits, by)
-    return rows.withColumn("__one", F.lit(1)).join(
-        F.broadcast(fits.withColumn("__one", F.lit(1))), "__one"
-    ).drop("__one")
+    return attach_row(rows, fits)
 
 
 def tail_rows(df: DataFrame, fits: DataFrame, x: str = "x", by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.session import cut_lineage
+from flightlens.operators.running import running_totals
 
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
@@ -44,26 +44,7 @@ def top_k_per_group(
 def dense_positions(df: DataFrame, order_by: Sequence[Column | str], col: str = "position") -> DataFrame:
     """Number every row 1..n by a total order, without a single-partition window.
 
-    A range-partitioned sort spreads the rows over many tasks; the sorted rows
-    are checkpointed so that the per-partition counts and the numbering read
-    the very same partitions, then each row gets its partition's offset plus
-    its place within the partition.
+    The numbering is a distributed running count over a range-partitioned
+    sort (:func:`flightlens.operators.running.running_totals`).
     """
-    order = _order(order_by)
-    sorted_df = cut_lineage(df.orderBy(*order))
-    with_pid = sorted_df.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
-    counts = with_pid.groupBy("__pid").agg(F.count("*").alias("__n"), F.min("__mid").alias("__first"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    return (
-        with_pid.join(F.broadcast(offsets), "__pid")
-        .withColumn(col, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("long"))
-        .drop("__pid", "__mid", "__n", "__first", "__offset")
-    )
+    return running_totals(df, [], _order(order_by), {col: F.lit(1).cast("long")})
