@@ -9,7 +9,7 @@ short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.common import attach_row
@@ -63,15 +63,15 @@ def pagerank(
     PR(v) = (1 - d) / N + d * (sum over a of PR(a) w(a, v) / W(a)
                                + sum over dangling a of PR(a) / N).
 
-    Each step reads the rank table once: a node without out-links sends its
-    rank to a marker key, so one join with the transition list and one
-    aggregation give both the link contributions and the dangling mass.
-    The node table (one row per airport) then receives the dangling mass
-    through a window over all nodes.  ``check_every`` steps run per Spark
-    job; then the largest relative change (one number) decides whether to
-    stop below ``tol``.  The distance to the fixed point is at most
-    d / (1 - d) times the last change, so ``tol`` = 1e-9 leaves the scores
-    within about 6e-9 relative of the solution.
+    Because dangling nodes spread their rank like the teleport term (evenly),
+    PR is proportional to the fixed point of the leaky iteration
+    x = (1 - d) / N + d * P^T x, in which dangling nodes send nothing.  Each
+    step is therefore one join of the rank table with the transition list,
+    one aggregation by destination and one join with the node list; the
+    scores are normalised to sum to 1 at the end.  ``check_every`` steps run
+    per Spark job, then the largest relative change (one number) decides
+    whether to stop below ``tol``; the distance to the fixed point is at most
+    d / (1 - d) times the last change.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = cut_lineage(
@@ -80,15 +80,9 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("pagerank", F.lit(None).cast("double"))
-    linked = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    dangling = nodes.join(out.select(F.col("src").alias("airport")), "airport", "left_anti").select(
-        F.col("airport").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")
-    )
-    # dst is null for the dangling marker.
-    trans = cut_lineage(linked.unionByName(dangling))
+    trans = cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     ranks = cut_lineage(nodes.select("airport", F.lit(1.0 / n).alias("pr")))
     base = (1.0 - damping) / n
-    everyone = Window.partitionBy()
     for _ in range(0, max_iter, check_every):
         prev = ranks
         for _ in range(check_every):
@@ -97,12 +91,8 @@ def pagerank(
                 .groupBy(F.col("dst").alias("airport"))
                 .agg(F.sum(F.col("pr") * F.col("p")).alias("c"))
             )
-            spread = sums.join(nodes, "airport", "full").withColumn(
-                "dm", F.coalesce(F.sum(F.when(F.col("airport").isNull(), F.col("c"))).over(everyone), F.lit(0.0))
-            )
-            ranks = spread.where(F.col("airport").isNotNull()).select(
-                "airport",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("pr"),
+            ranks = nodes.join(sums, "airport", "left").select(
+                "airport", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pr")
             )
         ranks = cut_lineage(ranks)
         change = (

@@ -42,6 +42,19 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn("flight_month", (F.year("flight_date") * 100 + F.month("flight_date")).cast("int"))
 
 
+def _utc_day(ts):
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def _day_range(day: str):
+    """loaded_at bounds of one UTC day, as absolute instants the scan can use."""
+    import datetime as dt
+
+    start = (dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days * 86400
+    return F.timestamp_seconds(F.lit(start)), F.timestamp_seconds(F.lit(start + 86400))
+
+
 def run_merge_corrections(
     spark: SparkSession, all_records: DataFrame, table_path: str, max_days: int | None = None
 ) -> list[str]:
@@ -52,24 +65,28 @@ def run_merge_corrections(
     new table version recording the last load day applied; a restart reads
     that marker and continues with the next day, and a day applied twice
     changes nothing because versions compete by (loaded_at, record_id).
-    ``max_days`` bounds the days applied in this call; the pending days of
-    one commit are merged in one pass, which gives the same result as
-    applying them one at a time.  Returns the days applied.
+    Loads are selected by ``loaded_at`` ranges, which reach the Parquet scan,
+    so a run reads only the row groups of the days it applies when the feed
+    is stored in load order.  ``max_days`` bounds the days applied in this
+    call.  Returns the days applied.
     """
     table = KeyedTable(spark, table_path, feed.FLIGHT_KEY, partition_by="flight_month")
     manifest = table.manifest()
     done = manifest.get("batch") if manifest else None
-    loads = all_records.withColumn("load_day", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
-    pending = loads if done is None else loads.where(F.col("load_day") > F.lit(done))
-    # Distinct load days: bounded by the calendar, not by the rows.
-    days = sorted(r.load_day for r in pending.select("load_day").distinct().collect())
+    pending = all_records
+    if done is not None:
+        pending = pending.where(F.col("loaded_at") >= _day_range(done)[1])
+    # Distinct load days still to apply: bounded by the calendar, not by the rows.
+    days = sorted(
+        str(r.d) for r in pending.select(_utc_day(F.col("loaded_at")).alias("d")).distinct().collect()
+    )
     if max_days is not None:
         days = days[:max_days]
     applied = []
     for day in days:
-        batch = pending.where(F.col("load_day") == F.lit(day))
-        rows = _with_partition(current_flights(batch.drop("load_day")))
-        table.upsert(rows, order_by=[F.col(c) for c in VERSION_ORDER], batch=day)
+        start, end = _day_range(day)
+        batch = all_records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        table.upsert(_with_partition(current_flights(batch)), order_by=[F.col(c) for c in VERSION_ORDER], batch=day)
         applied.append(day)
     return applied
 
