@@ -93,3 +93,17 @@ def read_archive_lines(spark: SparkSession, path: str, glob: str = "*.zip", root
             F.regexp_replace("archive", r"^(file:)?/*" + prefix.lstrip("/").replace(".", r"\."), ""),
         )
     return lines.withColumn("line_id", F.xxhash64("archive", "member", "line_no"))
+
+
+def read_raw_csv(spark: SparkSession, root: str, years, pattern: str = "*_{year}_*.csv") -> DataFrame:
+    """Lines of the monthly CSV files of the given years, one scan for all years.
+
+    Files are found as ``<root>/<year>/<pattern>``; every file is one member
+    and its folder stands for the archive, so the lines feed the same parser
+    as zipped members.
+    """
+    paths = [f"{root.rstrip('/')}/{y}/{pattern.format(year=y)}" for y in years]
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(_explode_files, LINES_SCHEMA).withColumn(
+        "line_id", F.xxhash64("archive", "member", "line_no")
+    )

@@ -73,7 +73,12 @@ def _unquote_all(arr: Column) -> Column:
     return F.transform(arr, unquote)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def first_columns(df: DataFrame, n: int = KEPT_RAW_COLUMNS) -> DataFrame:
+    """Cut a wide table to its first ``n`` columns, the common prefix of all layouts."""
+    return df.select(df.columns[:n])
+
+
+def classify_lines(lines: DataFrame, field_names: dict[str, str] = FIELD_NAMES) -> DataFrame:
     """Every line of every ``.csv`` member with its parse outcome.
 
     Columns: archive, member, line_no, line (as stored), text (one trailing
@@ -89,7 +94,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = csv.where(F.col("line_no") == 1).select(
         *MEMBER_KEY,
         header.alias("header"),
-        *[F.array_position(header, name).cast("int").alias(_pos(name)) for name in FIELD_NAMES.values()],
+        *[F.array_position(header, name).cast("int").alias(_pos(name)) for name in field_names.values()],
     )
     with_header = csv.join(headers, MEMBER_KEY, "left").withColumn("n_columns", F.size("header"))
     well_formed = F.col("text").rlike(WELL_FORMED)
@@ -115,7 +120,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "data", F.col("tokens")).alias("values"),
         "header",
         "n_columns",
-        *[_pos(name) for name in FIELD_NAMES.values()],
+        *[_pos(name) for name in field_names.values()],
     )
 
 
@@ -128,10 +133,15 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, unquote(F.get(F.col("values"), pos - 1)))
 
 
-def parse_flights(classified: DataFrame) -> DataFrame:
-    """Data lines as flight fields, with ``arr_delay_ok`` telling whether to keep them."""
+def parse_flights(classified: DataFrame, field_names: dict[str, str] = FIELD_NAMES) -> DataFrame:
+    """Data lines as flight fields picked by header name.
+
+    ``field_names`` maps each flight field to its header name; pass another
+    mapping for files whose headers name the fields differently (it must
+    also be given to :func:`classify_lines`).
+    """
     data = classified.where(F.col("kind") == "data")
-    picked = {k: _field(v) for k, v in FIELD_NAMES.items()}
+    picked = {k: _field(v) for k, v in field_names.items()}
     flight_date = fields.iso_date(picked["flight_date"])
     return data.select(
         *MEMBER_KEY,
@@ -150,9 +160,9 @@ def parse_flights(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_monthly_csv(lines: DataFrame) -> DataFrame:
+def ingest_monthly_csv(lines: DataFrame, field_names: dict[str, str] = FIELD_NAMES) -> DataFrame:
     """Kept flights of the CSV members: well-formed lines with a numeric ArrDelay."""
-    return parse_flights(classify_lines(lines)).where(F.col("arr_delay").isNotNull())
+    return parse_flights(classify_lines(lines, field_names), field_names).where(F.col("arr_delay").isNotNull())
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

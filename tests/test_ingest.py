@@ -105,3 +105,26 @@ def test_top_airports_job_writes_tables_and_text(spark, tmp_path):
     text = [r.value for r in spark.read.text(f"{out}/top_airports").collect()]
     assert sorted(text) == ["AAA\t3", "BBB\t1", "CCC\t3"]
     assert spark.read.parquet(f"{out}/cleaned").where("year = 2008").count() == 2
+
+
+def test_raw_csv_files_by_year_and_renamed_headers(spark, tmp_path):
+    root = tmp_path / "raw"
+    (root / "2008").mkdir(parents=True)
+    (root / "2007").mkdir(parents=True)
+    (root / "2008" / "perf_2008_02.csv").write_text("\n".join(MEMBER_A) + "\n")
+    (root / "2007" / "perf_2007_01.csv").write_text("\n".join(MEMBER_B) + "\n")
+    (root / "2007" / "notes_2007_01.txt").write_text("not a flight file\n")
+    lines = archives.read_raw_csv(spark, str(root), [2007, 2008])
+    assert {r.member for r in lines.select("member").distinct().collect()} == {"perf_2008_02.csv", "perf_2007_01.csv"}
+    assert csv_members.ingest_monthly_csv(lines).count() == 4
+    only_2008 = archives.read_raw_csv(spark, str(root), [2008])
+    assert csv_members.ingest_monthly_csv(only_2008).count() == 3
+    # A layout whose headers name the fields differently.
+    renamed = {**csv_members.FIELD_NAMES, "carrier": "Carrier"}
+    header = MEMBER_A[0].replace('"UniqueCarrier"', '"Carrier"')
+    (root / "2009").mkdir()
+    (root / "2009" / "perf_2009_01.csv").write_text("\n".join([header, *MEMBER_A[1:]]) + "\n")
+    kept = csv_members.ingest_monthly_csv(archives.read_raw_csv(spark, str(root), [2009]), renamed).collect()
+    assert sorted(r.carrier for r in kept) == ["C1", "C2", "C3"]
+    wide = spark.createDataFrame([tuple(range(60))], ",".join(f"c{i} int" for i in range(60)))
+    assert csv_members.first_columns(wide).columns == [f"c{i}" for i in range(55)]
