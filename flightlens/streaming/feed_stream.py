@@ -269,7 +269,10 @@ def hourly_delay_windows(stream: DataFrame, lateness: str = "30 days") -> DataFr
 
     Event time is the flight date plus its scheduled ``HHmm`` (``2400`` is
     the next midnight).  A watermark ``lateness`` behind the latest event
-    time seen closes windows; rows for closed windows are dropped.
+    time seen closes windows, which are then written once (append mode).
+    Spark drops a row whose event time is behind the watermark of the
+    previous micro-batch; a row that is only behind the watermark of the
+    current batch may still join its window before the window closes.
     """
     hhmm = fields.pad_clock("crs_dep_time")
     event = F.timestamp_add("MINUTE", fields.minute_of_day(hhmm), F.col("flight_date").cast("timestamp"))
