@@ -59,7 +59,9 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
     partitioned by year, with the first 55 raw fields) and ``quarantine``
     (malformed lines and rows without an arrival delay).  Both are upserts
     by line key, so re-running after a stop, or feeding a member twice,
-    neither loses nor repeats a line.  Returns the per-member counts.
+    neither loses nor repeats a line.  Returns the counts of lines read
+    (``.csv`` members), malformed lines, rows dropped for a missing arrival
+    delay and rows kept.
     """
     classified = csv_members.classify_lines(lines).persist()
     try:
@@ -76,13 +78,19 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
             )
         )
         KeyedTable(spark, f"{out_dir}/quarantine", LINE_KEY).upsert(bad, batch=batch)
-        counts = classified.agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.col("kind") == "malformed").alias("n_malformed"),
-        ).collect()[0]
+        counts = (
+            csv_members.count_lines(classified)
+            .agg(
+                F.sum("n_lines").alias("n_lines"),
+                F.sum("n_malformed").alias("n_malformed"),
+                F.sum("n_missing_arrival").alias("n_missing_arrival"),
+                F.sum("n_kept").alias("n_kept"),
+            )
+            .collect()[0]
+        )
     finally:
         classified.unpersist()
-    return {"n_lines": counts.n_lines, "n_malformed": counts.n_malformed}
+    return {k: int(v or 0) for k, v in counts.asDict().items()}
 
 
 def run_top_airports_from_csv(spark: SparkSession, lines: DataFrame, out_dir: str, k: int = 10) -> DataFrame:

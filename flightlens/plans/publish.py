@@ -53,6 +53,14 @@ def _results(cleaned: DataFrame, requests: DataFrame) -> dict[str, tuple[DataFra
             origin_carrier.withColumn("avg_dep_delay", aggregates.round_half_up("avg_dep_delay", 4)),
             ["origin", "carrier"],
         ),
+        "carrier_depart_delay": (
+            origin_carrier.select(
+                F.col("origin").alias("airport"),
+                "carrier",
+                aggregates.round_half_up("avg_dep_delay", 4).alias("dep_delay"),
+            ),
+            ["airport", "carrier"],
+        ),
         "top_carriers_by_origin": (
             ranking.top_k_per_group(origin_carrier, ["origin"], ["avg_dep_delay", "carrier"], 10),
             ["origin", "rank"],

@@ -181,7 +181,11 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_line_counts(lines: DataFrame) -> DataFrame:
     """Per member: lines read, header, empty, malformed, missing arrival delay, kept."""
-    classified = classify_lines(lines)
+    return count_lines(classify_lines(lines))
+
+
+def count_lines(classified: DataFrame) -> DataFrame:
+    """Per-member line counts of already classified lines."""
     arrival_ok = fields.is_number_text(_field(FIELD_NAMES["arr_delay"]))
     data = F.col("kind") == "data"
     return classified.groupBy(*MEMBER_KEY).agg(

@@ -87,7 +87,8 @@ def test_ingest_job_survives_a_rerun(spark, tmp_path):
     first = lines.where("archive = '2008/a.zip'")
     ingest.run_csv_ingest(spark, first, out)
     # A stop and a restart that feeds the first archive again, then the rest.
-    ingest.run_csv_ingest(spark, lines, out)
+    counts = ingest.run_csv_ingest(spark, lines, out)
+    assert counts == {"n_lines": 12, "n_malformed": 2, "n_missing_arrival": 2, "n_kept": 4}
     table = KeyedTable(spark, f"{out}/flights", ingest.LINE_KEY, partition_by="year").read()
     expected = csv_members.ingest_monthly_csv(lines)
     assert table.count() == expected.count() == 4

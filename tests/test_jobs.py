@@ -35,6 +35,9 @@ def test_publish_all_results_publishes_versions(spark, sf0001, tmp_path):
     assert again["best_flights"].version == 2 and again["best_flights"].n_rows == first["best_flights"].n_rows
     stored = KeyedTable(spark, f"{out}/origin_carrier_departure_delay", ["origin", "carrier"]).read()
     assert dict(stored.dtypes)["avg_dep_delay"] == "decimal(12,4)"
+    serving = KeyedTable(spark, f"{out}/carrier_depart_delay", ["airport", "carrier"]).read()
+    assert serving.columns == ["airport", "carrier", "dep_delay"]
+    assert serving.count() == serving.select("airport", "carrier").distinct().count() == stored.count()
 
 
 def test_export_and_import_jobs(spark, sf0001, tmp_path):
