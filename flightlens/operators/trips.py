@@ -62,7 +62,8 @@ def best_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def _in_year(c, year: int):
+def in_year(c, year: int):
+    """``c`` (a date column name) falls in the calendar year; a range the scan can use."""
     return (F.col(c) >= F.lit(dt.date(year, 1, 1))) & (F.col(c) <= F.lit(dt.date(year, 12, 31)))
 
 
@@ -73,7 +74,7 @@ def _best_of_year(best: DataFrame, year: int) -> DataFrame:
     rescan and re-clean the feed (the AM and PM filters make the two plans
     differ, so Spark cannot reuse one shuffle for both).
     """
-    return cut_lineage(best.where(_in_year("flight_date", year)))
+    return cut_lineage(best.where(in_year("flight_date", year)))
 
 
 def _legs(best: DataFrame, year: int):
@@ -154,7 +155,7 @@ def parse_trip_requests(requests: DataFrame) -> DataFrame:
     )
     letters = fields.AIRPORT_LETTERS_PATTERN
     bad_code = ~(F.col("x").rlike(letters) & F.col("y").rlike(letters) & F.col("z").rlike(letters))
-    outside = ~(_in_year("first_date", 2008) & _in_year("second_date", 2008))
+    outside = ~(in_year("first_date", 2008) & in_year("second_date", 2008))
     status = (
         F.when(any_null, "missing_field")
         .when(F.col("first_date").isNull(), "bad_date")
