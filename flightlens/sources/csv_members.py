@@ -86,7 +86,7 @@ def classify_lines(lines: DataFrame, field_names: dict[str, str] = FIELD_NAMES)
     (fields of data lines, quotes still on: only the fields picked later are
     unquoted), header (unquoted header names), n_columns.
     """
-    csv = lines.where(F.lower(F.col("member")).endswith(".csv")).withColumn(
+    csv = lines.where(F.col("member").endswith(".csv")).withColumn(
         "text", F.regexp_replace("line", "\r$", "")
     )
     header = _unquote_all(split_fields(F.col("text")))
