@@ -1,4 +1,4 @@
-"""Result text files of the earlier batch system: import, export and publishing."""
+"""Key-tab-value result text files: import, export and the jobs that write them."""
 
 from __future__ import annotations
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from flightlens.functions import fields
 from flightlens.operators.ranking import dense_positions
 
-# A decimal number as written by the batch jobs, exponent allowed.
+# A decimal number as written in result files, exponent allowed.
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[0-9]+$"
 KINDS = [
