@@ -204,6 +204,7 @@ def power_law_candidates(h: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return h.where(F.col("idx") < F.col("n_distinct") - 1).select(
         *by,
         "idx",
+        "n_total",
         F.col("x").alias("xmin"),
         n.alias("n_tail"),
         (F.lit(1.0) + n / (F.col("log_sum_at_least") - n * F.log("x"))).alias("alpha"),
@@ -211,11 +212,16 @@ def power_law_candidates(h: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def fit_power_law(
-    df: DataFrame, x: str = "x", by: Sequence[str] = (), block_size: int = DEFAULT_BLOCK
+    df: DataFrame,
+    x: str = "x",
+    by: Sequence[str] = (),
+    block_size: int = DEFAULT_BLOCK,
+    sample_size_col: str | None = None,
 ) -> DataFrame:
     """Continuous power-law fit per group, cutoff chosen by the smallest KS distance.
 
-    Columns: by..., xmin, alpha, ks, n_tail.  Groups with fewer than two
+    Columns: by..., xmin, alpha, ks, n_tail, plus the group's sample size
+    under ``sample_size_col`` when given.  Groups with fewer than two
     distinct positive values give no row.
     """
     by = list(by)
@@ -240,9 +246,13 @@ def fit_power_law(
     partials = pairs.mapInPandas(_ks_block_pairs(pairs, by), _ks_partials_schema(by_fields))
     ks = partials.groupBy(*by, "xmin").agg(F.max("partial_ks").alias("ks"))
     scored = cands.join(ks, [*by, "xmin"])
-    best = scored.groupBy(*by).agg(F.min(F.struct("ks", "xmin", "alpha", "n_tail")).alias("b"))
+    best = scored.groupBy(*by).agg(
+        F.min(F.struct("ks", "xmin", "alpha", "n_tail", "n_total")).alias("b")
+    )
+    extra = [] if sample_size_col is None else [F.col("b.n_total").cast("long").alias(sample_size_col)]
     return best.select(
         *by,
+        *extra,
         F.col("b.xmin").alias("xmin"),
         F.col("b.alpha").alias("alpha"),
         F.col("b.ks").alias("ks"),

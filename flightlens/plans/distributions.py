@@ -82,11 +82,6 @@ def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_tail_fit_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, a power law fitted to its positive arrival delays."""
-    # One value per positive-delay flight: checkpointed because the fit and
-    # the sample sizes both read it.
-    positive = cut_lineage(
-        cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
-    )
-    fits = dist.fit_power_law(positive, "arr_delay", by=["carrier"])
-    sizes = positive.groupBy("carrier").agg(F.count("*").alias("n_positive"))
-    return fits.join(sizes, "carrier").select("carrier", "n_positive", "xmin", "alpha", "ks", "n_tail")
+    positive = cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
+    fits = dist.fit_power_law(positive, "arr_delay", by=["carrier"], sample_size_col="n_positive")
+    return fits.select("carrier", "n_positive", "xmin", "alpha", "ks", "n_tail")
