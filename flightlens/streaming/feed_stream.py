@@ -210,7 +210,12 @@ def best_flights_sink(current_path: str, best_path: str):
                 .persist()
             )
             months = [r.flight_month for r in touched.select("flight_month").distinct().collect()]
-            flights_now = current.read(partitions=months)
+            # Only the touched routes and days are re-aggregated.
+            flights_now = current.read(partitions=months).join(
+                touched.select("origin", "dest", "flight_date").distinct(),
+                ["origin", "dest", "flight_date"],
+                "left_semi",
+            )
             best_now = trips.best_flights(flights_now).join(touched.select(*trips.BEST_KEY), trips.BEST_KEY, "left_semi")
             best = KeyedTable(spark, best_path, trips.BEST_KEY, partition_by="flight_month")
             gone = touched.join(best_now.select(*trips.BEST_KEY), trips.BEST_KEY, "left_anti")
