@@ -30,12 +30,15 @@ def reachable_pairs(edges: DataFrame, max_legs: int = 4) -> DataFrame:
     by one route, and pairs already known are removed with an anti-join, so
     each pair is carried once.  Self pairs are dropped.
     """
-    links = edges.select("src", "dst").distinct()
-    known = links.where(F.col("src") != F.col("dst")).select(
-        F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"), F.lit(1).alias("min_legs")
+    links = cut_lineage(edges.select("src", "dst").distinct())
+    frontier = cut_lineage(
+        links.where(F.col("src") != F.col("dst")).select(
+            F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"), F.lit(1).alias("min_legs")
+        )
     )
-    known = cut_lineage(known)
-    frontier = known
+    # The pairs known so far are the union of the checkpointed frontiers, so
+    # the union itself needs no checkpoint.
+    known = frontier
     for legs in range(2, max_legs + 1):
         step = (
             frontier.join(links, frontier.to_airport == links.src)
@@ -43,18 +46,16 @@ def reachable_pairs(edges: DataFrame, max_legs: int = 4) -> DataFrame:
             .where(F.col("from_airport") != F.col("to_airport"))
             .distinct()
         )
-        new = step.join(known, ["from_airport", "to_airport"], "left_anti").withColumn(
-            "min_legs", F.lit(legs)
-        )
-        frontier = cut_lineage(new)
-        known = cut_lineage(known.unionByName(frontier))
+        new = step.join(known.select("from_airport", "to_airport"), ["from_airport", "to_airport"], "left_anti")
+        frontier = cut_lineage(new.withColumn("min_legs", F.lit(legs)))
+        known = known.unionByName(frontier)
     return known.select("from_airport", "to_airport", F.col("min_legs").cast("int"))
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-8,
     max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
@@ -71,7 +72,8 @@ def pagerank(
     scores are normalised to sum to 1 at the end.  ``check_every`` steps run
     per Spark job, then the largest relative change (one number) decides
     whether to stop below ``tol``; the distance to the fixed point is at most
-    d / (1 - d) times the last change.
+    d / (1 - d) times the last change, so ``tol`` = 1e-8 keeps the
+    scores within about 6e-8 relative of the solution.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = cut_lineage(
