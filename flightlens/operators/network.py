@@ -67,9 +67,10 @@ def pagerank(
     Because dangling nodes spread their rank like the teleport term (evenly),
     PR is proportional to the fixed point of the leaky iteration
     x = (1 - d) / N + d * P^T x, in which dangling nodes send nothing.  Each
-    step is therefore one join of the rank table with the transition list,
-    one aggregation by destination and one join with the node list; the
-    scores are normalised to sum to 1 at the end.  ``check_every`` steps run
+    step is therefore one join of the rank table with the transition list
+    and one aggregation by destination (with a zero from every node, so
+    nodes without in-links keep their row); the scores are normalised to
+    sum to 1 at the end.  ``check_every`` steps run
     per Spark job, then the largest relative change (one number) decides
     whether to stop below ``tol``; the distance to the fixed point is at most
     d / (1 - d) times the last change, so ``tol`` = 1e-8 keeps the
@@ -84,17 +85,20 @@ def pagerank(
         return nodes.withColumn("pagerank", F.lit(None).cast("double"))
     trans = cut_lineage(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     ranks = cut_lineage(nodes.select("airport", F.lit(1.0 / n).alias("pr")))
+    zeros = nodes.select("airport", F.lit(0.0).alias("c"))
     base = (1.0 - damping) / n
     for _ in range(0, max_iter, check_every):
         prev = ranks
         for _ in range(check_every):
-            sums = (
-                ranks.join(trans, ranks.airport == trans.src)
-                .groupBy(F.col("dst").alias("airport"))
-                .agg(F.sum(F.col("pr") * F.col("p")).alias("c"))
+            # Every node contributes a zero, so nodes without in-links keep a
+            # row: one aggregation, no join with the node list.
+            sent = ranks.join(trans, ranks.airport == trans.src).select(
+                F.col("dst").alias("airport"), (F.col("pr") * F.col("p")).alias("c")
             )
-            ranks = nodes.join(sums, "airport", "left").select(
-                "airport", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pr")
+            ranks = (
+                sent.unionByName(zeros)
+                .groupBy("airport")
+                .agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("pr"))
             )
         ranks = cut_lineage(ranks)
         change = (
