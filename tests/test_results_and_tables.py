@@ -95,3 +95,19 @@ def test_plain_upsert_replaces_by_key(spark, tmp_path):
     assert {r.k: r.x for r in t.read().collect()} == {"a": 1.0, "b": 3.0, "c": 4.0}
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path / "missing"), ["k"]).read()
+
+
+def test_failed_upsert_leaves_the_published_version(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "safe"), ["k"])
+    t.upsert(spark.createDataFrame([("a", 1.0)], "k string, x double"))
+    # A batch whose computation fails while the data is being written.
+    broken = spark.createDataFrame([("b", 2.0)], "k string, x double").withColumn(
+        "x", F.when(F.col("k") == "b", F.raise_error("load failed")).otherwise(F.col("x")).cast("double")
+    )
+    with pytest.raises(Exception):
+        t.upsert(broken)
+    assert t.latest_version() == 1
+    assert {r.k: r.x for r in t.read().collect()} == {"a": 1.0}
+    t.upsert(spark.createDataFrame([("c", 3.0)], "k string, x double"))
+    assert t.latest_version() == 2
+    assert {r.k: r.x for r in t.read().collect()} == {"a": 1.0, "c": 3.0}
