@@ -75,6 +75,7 @@ QUESTIONS = {
     "route_direction_asymmetry": reports.route_direction_asymmetry,
     "carrier_route_counts": reports.carrier_route_counts,
     "carrier_on_time_share": reports.carrier_on_time_share,
+    "cancellation_reasons": reports.cancellation_reasons,
     "merge_flight_corrections": corrections.merge_flight_corrections,
     "reachable_airports": network.reachable_airports,
     "airport_pagerank": network.airport_pagerank,

@@ -310,3 +310,20 @@ def carrier_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))
     )
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier, year and cancellation code, with each code's share.
+
+    Over the current version of every flight; a cancelled flight without a
+    code counts under a null code.
+    """
+    current = feed.current_versions(records(spark, data_dir), ["cancelled", "cancellation_code"])
+    counts = (
+        current.where(F.col("cancelled") == 1)
+        .groupBy("carrier", F.year("flight_date").alias("year"), "cancellation_code")
+        .agg(F.count("*").alias("n_cancelled"))
+    )
+    return counts.withColumn(
+        "share", F.col("n_cancelled") / F.sum("n_cancelled").over(Window.partitionBy("carrier", "year"))
+    )
