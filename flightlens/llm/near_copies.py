@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import connected_components
-from flightlens.llm.words import hash_words, number_repeats, scramble, shingles
+from flightlens.llm.words import blocks, hash_words, number_repeats, scramble, shingles
 from flightlens.session import cut_lineage
 
 #: Sketches per text, and shingles per sketch.  At similarity 0.8 two texts miss all with a chance under 1e-4.
@@ -28,9 +28,6 @@ SKETCHES, TAKEN = 14, 3
 #: Single minima kept as one byte each, to estimate a similarity without the texts.
 TRACES = 96
 
-#: Texts turned into shingles at a time, at most, and their bytes.
-TEXTS, TEXT_BYTES = 512, 1 << 22
-
 #: Members of a bucket compared in one task.
 BLOCK = 1024
 
@@ -78,24 +75,9 @@ def sketches(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, traces
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """The texts in runs of bounded number and size, each with its place."""
-    at, held, size = 0, [], 0
-    for i, value in enumerate(texts):
-        t = value.as_py() or ""
-        if held and (len(held) >= TEXTS or size + len(t) > TEXT_BYTES):
-            yield at, held
-            at, held, size = i, [], 0
-        held.append(t)
-        size += len(t)
-    if held:
-        yield at, held
-
-
 SKETCHED = "digest binary, n int, keys array<long>, traces binary"
 
 
-@F.arrow_udf(SKETCHED)
 def sketch_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Sketches of each text; null for a text without words."""
     kind = pa.struct([("digest", pa.binary()), ("n", pa.int32()), ("keys", pa.list_(pa.int64())), ("traces", pa.binary())])
@@ -113,7 +95,6 @@ def sketch_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, kind)
 
 
-@F.arrow_udf("binary")
 def sequence_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The labelled shingles of each text in order, four bytes each."""
     for texts in batches:
@@ -163,7 +144,7 @@ def longest_rise(values: np.ndarray) -> int:
 def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs ``a``, ``b`` of text ids whose alignment reaches ``least``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sequences = cut_lineage(texts.join(wanted, "id").select("id", sequence_of("text").alias("sequence")))
+    sequences = cut_lineage(texts.join(wanted, "id").select("id", F.arrow_udf(sequence_of, "binary")("text").alias("sequence")))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -227,7 +208,7 @@ def group_near_copies(docs: DataFrame, least: float = 0.8, key: str = "doc_id",
     of near copies costs one comparison a member.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketched = cut_lineage(docs.select("id", sketch_text("text").alias("s")).select("id", "s.*"))
+    sketched = cut_lineage(docs.select("id", F.arrow_udf(sketch_text, SKETCHED)("text").alias("s")).select("id", "s.*"))
     classes = cut_lineage(
         sketched.where("id is not null and digest is not null")
         .groupBy("digest")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 #: Lower-case ASCII letters and digits and all bytes of other letters make words; the rest, as 0, parts them.
 WORD_BYTES = np.arange(256, dtype=np.uint8)
@@ -11,6 +14,9 @@ WORD_BYTES[48:58] = np.arange(48, 58)
 WORD_BYTES[97:123] = np.arange(97, 123)
 WORD_BYTES[65:91] = np.arange(97, 123)
 
+#: Texts taken at a time, at most, and their characters.
+TEXTS, TEXT_SIZE = 512, 1 << 22
+
 #: Bytes hashed at a time; the cut falls between words.
 PIECE = 1 << 21
 
@@ -109,3 +115,17 @@ def number_repeats(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     seen = np.empty(len(ranked), np.uint64)
     seen[order] = place - np.maximum.accumulate(np.where(new, place, 0))
     return np.where(seen > 0, scramble(values + seen * np.uint64(_BASE)), values)
+
+
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts in runs of bounded number and size, each with its place."""
+    at, held, size = 0, [], 0
+    for i, value in enumerate(texts):
+        t = value.as_py() or ""
+        if held and (len(held) >= TEXTS or size + len(t) > TEXT_SIZE):
+            yield at, held
+            at, held, size = i, [], 0
+        held.append(t)
+        size += len(t)
+    if held:
+        yield at, held
