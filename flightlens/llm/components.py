@@ -1,4 +1,5 @@
-"""Connected components of a graph of links, by alternating star contractions."""
+"""Connected components of a graph of links, by alternating star contractions,
+and within one task by joining trees."""
 
 from __future__ import annotations
 
@@ -8,6 +9,27 @@ from pyspark.sql import functions as F
 from flightlens.session import cut_lineage
 
 
+class Forest:
+    """Joins nodes and remembers only the links that joined something."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+        self.links: list[tuple[int, int]] = []
+
+    def root(self, x: int) -> int:
+        parent = self.parent
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = parent[up]
+            x = up
+        return x
+
+    def join(self, a: int, b: int) -> None:
+        x, y = self.root(a), self.root(b)
+        if x != y:
+            self.parent[max(x, y)] = min(x, y)
+            self.links.append((a, b))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for each node with a link to another.
 

@@ -18,20 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.components import connected_components
+from flightlens.llm.components import Forest, connected_components
 from flightlens.llm.words import blocks, hash_words, number_repeats, scramble, shingles
 from flightlens.session import cut_lineage
 
 #: Sketches per text, and shingles per sketch.  At similarity 0.8 two texts miss all with a chance under 1e-4.
 SKETCHES, TAKEN = 14, 3
 
-#: Single minima kept as one byte each, to estimate a similarity without the texts.
-TRACES = 96
+#: Members of a bucket compared in one task, from either of two blocks, and shingles counted at a time.
+BLOCK, COLUMNS = 512, 8192
 
-#: Members of a bucket compared in one task.
-BLOCK = 1024
-
-_SEEDS = scramble(np.arange(1, SKETCHES + TRACES + 1).astype(np.uint64))
+_SEEDS = scramble(np.arange(1, SKETCHES + 1).astype(np.uint64))
 
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -42,8 +39,8 @@ def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[by
     return number_repeats(runs, starts), starts, digests
 
 
-def sketches(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order min-hash sketches (one row a text) and one-byte traces of single minima.
+def sketches(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Order min-hash sketches, one row a text.
 
     Every text must have a shingle; one with fewer than a sketch takes gives all it has.
     """
@@ -68,19 +65,15 @@ def sketches(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
         for row in chosen:
             key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + np.where(row < 0, np.uint64(0), values[row]))
         out[:, i] = key
-    traces = np.empty((len(at), TRACES), np.uint8)
-    for i in range(TRACES):
-        hashed = (values ^ _SEEDS[SKETCHES + i]) * np.uint64(0xD6E8FEB86659FD93)
-        traces[:, i] = scramble(np.minimum.reduceat(hashed, at)).astype(np.uint8)
-    return out, traces
+    return out
 
 
-SKETCHED = "digest binary, n int, keys array<long>, traces binary"
+SKETCHED = "digest binary, n int, keys array<long>"
 
 
 def sketch_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Sketches of each text; null for a text without words."""
-    kind = pa.struct([("digest", pa.binary()), ("n", pa.int32()), ("keys", pa.list_(pa.int64())), ("traces", pa.binary())])
+    kind = pa.struct([("digest", pa.binary()), ("n", pa.int32()), ("keys", pa.list_(pa.int64()))])
     for texts in batches:
         rows = []
         for _, block in blocks(texts):
@@ -88,9 +81,9 @@ def sketch_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             full = np.flatnonzero(np.diff(starts))
             out: list = [None] * len(block)
             if len(full):
-                keys, traces = sketches(values, np.append(starts[full], starts[-1]))
-                for i, k, t in zip(full, keys.view(np.int64), traces):
-                    out[i] = {"digest": digests[i], "n": int(starts[i + 1] - starts[i]), "keys": k, "traces": t.tobytes()}
+                keys = sketches(values, np.append(starts[full], starts[-1]))
+                for i, k in zip(full, keys.view(np.int64)):
+                    out[i] = {"digest": digests[i], "n": int(starts[i + 1] - starts[i]), "keys": k}
             rows += out
         yield pa.array(rows, kind)
 
@@ -141,53 +134,78 @@ def longest_rise(values: np.ndarray) -> int:
     return len(ends)
 
 
-def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def read_sequence(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint32)
+
+
+def verify(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
     """The pairs ``a``, ``b`` of text ids whose alignment reaches ``least``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sequences = cut_lineage(texts.join(wanted, "id").select("id", F.arrow_udf(sequence_of, "binary")("text").alias("sequence")))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        read = lambda x: np.frombuffer(x.as_buffer(), np.uint32)
-        return pa.array([aligned_share(read(x), read(y), least) > 0 for x, y in zip(a, b)], pa.bool_())
+        return pa.array([aligned_share(read_sequence(x), read_sequence(y), least) > 0 for x, y in zip(a, b)], pa.bool_())
 
     one = sequences.select(F.col("id").alias("a"), F.col("sequence").alias("of_a"))
     other = sequences.select(F.col("id").alias("b"), F.col("sequence").alias("of_b"))
     return pairs.join(other, "b").join(one, "a").where(similar("of_a", "of_b")).select("a", "b")
 
 
-def untried_pairs(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of one bucket that lie in different groups and may be similar.
+def common_shingles(rows: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of ``rows`` has in common with each of ``others``."""
+    lengths = [len(x) for x in rows + others]
+    values, column = np.unique(np.concatenate(rows + others), return_inverse=True)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    shared = np.cumsum(np.bincount(column, minlength=len(values)) > 1)
+    column = np.where(np.diff(shared, prepend=0)[column] > 0, shared[column] - 1, -1)
+    out = np.zeros((len(rows), len(others)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], text[order]
+    for first in range(0, int(shared[-1]), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        present = np.zeros((len(lengths), COLUMNS), np.float32)
+        present[text[a:b], column[a:b] - first] = 1
+        out += present[: len(rows)] @ present[len(rows) :].T
+    return out
+
+
+def missed_links(buckets: DataFrame, groups: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links between members of one bucket that lie in different groups so far.
 
-    ``members`` has ``key``, ``id``, ``component``, ``n`` and ``traces``.
     Large buckets are cut into blocks, and each pair of blocks is compared in
-    one task, which returns only pairs whose lengths and traces allow
-    ``least``: an estimate five standard deviations below it is taken as no.
+    one task.  A matrix product counts the common shingles of all its pairs;
+    those that have enough are aligned, unless a link found before joins them
+    already.  So only links that join groups leave the task.
     """
-    bar = least - 5 * (least * (1 - least) / TRACES) ** 0.5
+    members = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")
+    )
     sizes = members.groupBy("key").agg(
         F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
     mixed = sizes.where("lo <> hi").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
     dealt = members.join(mixed, "key").withColumn("part", F.expr("pmod(xxhash64(id), parts)").cast("int"))
-    dealt = dealt.withColumn(
-        "cell", F.explode(F.expr("transform(sequence(0, parts - 1), p -> struct(least(p, part) as x, greatest(p, part) as y))"))
-    )
+    cells = F.expr("transform(sequence(0, parts - 1), p -> struct(least(p, part) as x, greatest(p, part) as y))")
+    dealt = dealt.withColumn("cell", F.explode(cells)).join(sequences, "id")
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, component, n, part = (group.column(c).to_numpy() for c in ("id", "component", "n", "part"))
-        traces = np.frombuffer(b"".join(group.column("traces").to_pylist()), np.uint8).reshape(-1, TRACES)
+        ids, part = group.column("id").to_numpy(), group.column("part").to_numpy()
+        texts = [read_sequence(x) for x in group.column("sequence")]
         cell = group.column("cell")[0].as_py()
         left, right = np.flatnonzero(part == cell["x"]), np.flatnonzero(part == cell["y"])
-        found = []
-        for i in left:
-            fits = (component[right] != component[i]) & (ids[right] > ids[i]) if cell["x"] == cell["y"] else component[right] != component[i]
-            fits &= np.minimum(n[right], n[i]) >= least * np.maximum(n[right], n[i])
-            close = right[fits]
-            close = close[(traces[close] == traces[i]).mean(1) >= bar]
-            found += [(ids[i], ids[j]) for j in close]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        forest = Forest()
+        for i, component in zip(ids.tolist(), group.column("component").to_pylist()):
+            forest.join(i, component)
+        forest.links.clear()
+        if len(left) and len(right):
+            common = common_shingles([texts[i] for i in left], [texts[j] for j in right])
+            n = np.array([len(t) for t in texts], np.float32)
+            enough = common >= least * (n[left][:, None] + n[right] - common) - 1e-3
+            for i, j in zip(*np.nonzero(enough)):
+                a, b = left[i], right[j]
+                if forest.root(int(ids[a])) != forest.root(int(ids[b])) and aligned_share(texts[a], texts[b], least):
+                    forest.join(int(ids[a]), int(ids[b]))
+        a, b = np.array(forest.links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return dealt.groupBy("key", "cell").applyInArrow(compare, "a long, b long").distinct()
 
@@ -212,25 +230,18 @@ def group_near_copies(docs: DataFrame, least: float = 0.8, key: str = "doc_id",
     classes = cut_lineage(
         sketched.where("id is not null and digest is not null")
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "n", "keys", "traces")).alias("c"))
+        .agg(F.min(F.struct("id", "n", "keys")).alias("c"))
         .select("digest", "c.*")
     )
     buckets = classes.select("id", F.explode("keys").alias("key"))
     centres = buckets.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
     buckets = cut_lineage(buckets.join(centres.select("key", "a"), "key"))
     pairs = cut_lineage(buckets.where("id <> a").select("a", F.col("id").alias("b")).distinct())
-    texts = docs.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    links = cut_lineage(verify(pairs, texts, least))
-    groups = connected_components(links)
-
-    members = (
-        buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(classes.select("id", "n", "traces"), "id")
-        .select("key", "id", "component", "n", "traces")
-    )
-    rest = cut_lineage(untried_pairs(members, least).join(pairs, ["a", "b"], "left_anti"))
-    more = verify(rest, texts, least)
+    wanted = buckets.select("id").distinct()
+    texts = docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    sequences = cut_lineage(texts.select("id", F.arrow_udf(sequence_of, "binary")("text").alias("sequence")))
+    links = cut_lineage(verify(pairs, sequences, least))
+    more = missed_links(buckets, connected_components(links), sequences, least)
     groups = connected_components(links.union(more))
 
     of_class = classes.join(groups, F.col("id") == F.col("node"), "left").select(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.components import connected_components
+from flightlens.llm.components import Forest, connected_components
 from flightlens.llm.vectors import matrix, unit, usable
 from flightlens.session import cut_lineage
 
@@ -154,27 +154,6 @@ class SmallWorld:
         return len(self.points)
 
 
-class Forest:
-    """Joins nodes and remembers only the links that joined something."""
-
-    def __init__(self) -> None:
-        self.parent: dict[int, int] = {}
-        self.links: list[tuple[int, int]] = []
-
-    def root(self, x: int) -> int:
-        parent = self.parent
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = parent[up]
-            x = up
-        return x
-
-    def join(self, a: int, b: int) -> None:
-        x, y = self.root(a), self.root(b)
-        if x != y:
-            self.parent[max(x, y)] = min(x, y)
-            self.links.append((a, b))
-
-
 def link_near_vectors(
     vectors: DataFrame,
     least: float = 0.98,
