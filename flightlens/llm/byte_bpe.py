@@ -30,10 +30,13 @@ SPLIT_PATTERN = (
 FIRST_CHARACTER = 0x2800
 
 #: Distinct pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: Pre-tokens turned into ids at a time, so that a huge text needs no huge list of strings.
-STEP = 100_000
+STEP = 50_000
+
+#: Rows whose ids or bytes are handed back at a time.
+ROWS = 1_000
 
 _spell = {b: chr(FIRST_CHARACTER + b) for b in range(256)}
 
@@ -161,7 +164,14 @@ class Encoder:
                 parts.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, tokens)), np.int32))
 
 
-@lru_cache(maxsize=2)
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in parts of at most ``ROWS`` rows, which keeps what they turn into small."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: tuple[bytes, ...], pattern: str) -> Encoder:
     return Encoder(serialise_model(list(vocabulary)), list(vocabulary), pattern)
 
@@ -183,7 +193,7 @@ def encode(
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(held.value, pattern)
-        for texts in batches:
+        for texts in slices(batches):
             ids = list(encoder.encode_all(t or "" for t in texts.to_pylist()))
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
@@ -201,7 +211,7 @@ def decode(docs: DataFrame, vocabulary: list[bytes], ids: str = "ids", out: str
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array(held.value, pa.binary())
-        for lists in batches:
+        for lists in slices(batches):
             found = pc.take(pieces, lists.flatten())
             lengths = pc.fill_null(pc.list_value_length(lists), 0)
             ends = np.concatenate([[0], np.cumsum(lengths.to_numpy(zero_copy_only=False))])

@@ -136,7 +136,7 @@ def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     found = found.withColumn("plain", F.filter("identifiers", lambda s: ~s["disguised"]))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        *(F.expr(f"size(filter(plain, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
         F.sha2(F.expr(listed.format("plain")).cast("binary"), 256).alias("base_sha256"),
         F.expr(listed.format("identifiers")).alias("spans"),
     )

@@ -15,10 +15,10 @@ WORD_BYTES[97:123] = np.arange(97, 123)
 WORD_BYTES[65:91] = np.arange(97, 123)
 
 #: Texts taken at a time, at most, and their characters.
-TEXTS, TEXT_SIZE = 512, 1 << 22
+TEXTS, TEXT_SIZE = 512, 1 << 20
 
 #: Bytes hashed at a time; the cut falls between words.
-PIECE = 1 << 21
+PIECE = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
