@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,10 @@ def serialise_model(vocabulary: list[bytes]) -> bytes:
     return b"".join(out)
 
 
+def pack(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Encoder:
     """Encodes texts by a serialised model, remembering the ids of pre-tokens."""
 
@@ -108,7 +113,8 @@ class Encoder:
         self.split = regex.compile(pattern)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.whole = {piece: rank for rank, piece in enumerate(vocabulary)}
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Ids as packed 32-bit numbers: small, and quick to join.
+        self.known: dict[str, bytes] = {}
 
     def learn(self, tokens: set[str]) -> None:
         """Encode new pre-tokens; one that is itself in the vocabulary is a single id."""
@@ -117,9 +123,9 @@ class Encoder:
             if (rank := self.whole.get(token.encode())) is None:
                 rest.append(token)
             else:
-                self.known[token] = (rank,)
+                self.known[token] = pack((rank,))
         spelled = [spell(token.encode()) for token in rest]
-        self.known.update(zip(rest, map(tuple, self.pieces.encode(spelled, num_threads=1))))
+        self.known.update(zip(rest, map(pack, self.pieces.encode(spelled, num_threads=1))))
 
     def cut(self, text: str) -> Iterator[list[str]]:
         """The pre-tokens of a text, in lists of bounded length."""
@@ -161,7 +167,7 @@ class Encoder:
                 yield np.concatenate([*parts, np.empty(0, np.int32)])
                 parts.clear()
             else:
-                parts.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, tokens)), np.int32))
+                parts.append(np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), np.int32))
 
 
 def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

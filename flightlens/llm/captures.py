@@ -31,7 +31,7 @@ from flightlens.session import cut_lineage
 END = "\r\n\r\n"
 CHUNK = 1 << 20
 
-#: Captures of one archive; at usual page sizes some tens of megabytes.
+#: Captures of one archive at most; at usual page sizes some tens of megabytes.
 ARCHIVE_ROWS = 10_000
 
 #: Captures that one range of keys holds, about, and the keys looked at for each cut.
@@ -72,7 +72,7 @@ def record_text() -> Column:
     )
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_rows: int = ARCHIVE_ROWS) -> None:
     """Write one WARC record per row of ``pages`` to gzip archives in a new ``folder``.
 
     ``pages`` has ``id``, ``url``, ``payload`` and ``at``, a timestamp.  Of
@@ -88,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         "original", F.when(F.col("size") >= least_bytes, F.col("original")).otherwise(F.col("id"))
     )
     writer = records.select(record_text().alias("value")).write.option("lineSep", END).option("compression", "gzip")
-    writer.option("maxRecordsPerFile", ARCHIVE_ROWS).text(folder)
+    writer.option("maxRecordsPerFile", archive_rows).text(folder)
 
 
 class Archive:

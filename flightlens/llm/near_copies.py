@@ -26,7 +26,7 @@ from flightlens.session import cut_lineage
 SKETCHES, TAKEN = 14, 3
 
 #: Members of a bucket compared in one task, from either of two blocks, and shingles counted at a time.
-BLOCK, COLUMNS = 512, 8192
+BLOCK, COLUMNS = 256, 4096
 
 _SEEDS = scramble(np.arange(1, SKETCHES + 1).astype(np.uint64))
 
