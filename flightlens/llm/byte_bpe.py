@@ -175,6 +175,8 @@ def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for at in range(0, len(batch), ROWS):
             yield batch.slice(at, ROWS)
+    # Idle workers live on for other tasks; they give back what Arrow holds.
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
