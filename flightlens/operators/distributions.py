@@ -27,7 +27,7 @@ How the work is spread:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,16 +58,6 @@ def _norm_pdf(z: np.ndarray) -> np.ndarray:
     return np.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_sf(z: pd.Series) -> pd.Series:
-    """Upper-tail probability of the standard normal, 1 - Phi(z)."""
-    mask = z.notna()
-    out = pd.Series(np.nan, index=z.index, dtype=float)
-    if mask.any():
-        out[mask] = _norm_sf(z[mask].to_numpy(dtype=float))
-    return out
-
-
 @F.pandas_udf(T.DoubleType())
 def erfc_udf(x: pd.Series) -> pd.Series:
     """The complementary error function."""
@@ -78,17 +68,46 @@ def erfc_udf(x: pd.Series) -> pd.Series:
     return out
 
 
+# Beyond this cutoff the tail's ratios come from their series in 1 / z^2.
+_FAR = 30.0
+
+
+def _mean_excess(z: np.ndarray) -> np.ndarray:
+    """Mean of (Z - z) for a standard normal Z truncated to Z >= z."""
+    near, u = np.minimum(z, _FAR), 1.0 / np.maximum(z, _FAR) ** 2
+    series = (1 - 2 * u + 10 * u**2 - 74 * u**3 + 706 * u**4) * np.sqrt(u)
+    return np.where(z > _FAR, series, _norm_pdf(near) / _norm_sf(near) - near)
+
+
+def _log_sf(z: np.ndarray) -> np.ndarray:
+    """Log of the normal's upper tail, also where the tail itself underflows."""
+    near, far = np.minimum(z, _FAR), np.maximum(z, _FAR)
+    u = 1.0 / far**2
+    series = -0.5 * far**2 - np.log(far * math.sqrt(2 * math.pi)) + np.log1p(-u + 3 * u**2 - 15 * u**3)
+    return np.where(z > _FAR, series, np.log(_norm_sf(near)))
+
+
 def _truncation_ratio(z: np.ndarray) -> np.ndarray:
     """var/mean^2 of (Z - z) for a standard normal Z truncated to Z >= z."""
-    lam = _norm_pdf(z) / _norm_sf(z)
-    return (1.0 + z * lam - lam * lam) / (lam - z) ** 2
+    near, u = np.minimum(z, _FAR), 1.0 / np.maximum(z, _FAR) ** 2
+    lam = _norm_pdf(near) / _norm_sf(near)
+    ratio = (1.0 + near * lam - lam * lam) / (lam - near) ** 2
+    return np.where(z > _FAR, 1 - 2 * u + 18 * u**2 - 210 * u**3, ratio)
+
+
+def _column(f: Callable[[np.ndarray], np.ndarray], z: Column) -> Column:
+    @F.pandas_udf(T.DoubleType())
+    def apply(values: pd.Series) -> pd.Series:
+        return pd.Series(f(values.to_numpy(dtype=float)))
+
+    return apply(z)
 
 
 def _solve_truncated_lognormal(ratio: np.ndarray) -> np.ndarray:
     """z with _truncation_ratio(z) = ratio, by bisection; NaN when ratio >= 1."""
     ratio = np.asarray(ratio, dtype=float)
     lo = np.full(ratio.shape, -60.0)
-    hi = np.full(ratio.shape, 37.0)
+    hi = np.full(ratio.shape, 1e7)
     for _ in range(200):
         mid = 0.5 * (lo + hi)
         above = _truncation_ratio(mid) > ratio
@@ -299,8 +318,7 @@ def fit_lognormal(
     ratio = F.col("v") / (F.col("m") * F.col("m"))
     z = truncated_lognormal_z(ratio)
     fitted = moments.withColumn("z", F.when(ratio < 1, z))
-    lam = _norm_pdf_col("z") / normal_sf(F.col("z"))
-    sigma = F.col("m") / (lam - F.col("z"))
+    sigma = F.col("m") / _column(_mean_excess, F.col("z"))
     mu = F.log("xmin") - F.col("z") * sigma
     converged = F.col("z").isNotNull() & ~F.isnan("z")
     return fitted.select(
@@ -313,10 +331,6 @@ def fit_lognormal(
     )
 
 
-def _norm_pdf_col(c: str) -> Column:
-    return F.exp(-0.5 * F.col(c) * F.col(c)) / F.lit(math.sqrt(2.0 * math.pi))
-
-
 def compare_distributions(
     df: DataFrame,
     x: str = "x",
@@ -338,7 +352,7 @@ def compare_distributions(
         lognormal_fit.select(*by, "xmin", "mu", "sigma", "converged"), [*by, "xmin"]
     )
     fits = fits.withColumn(
-        "log_tail_mass", F.log(normal_sf((F.log("xmin") - F.col("mu")) / F.col("sigma")))
+        "log_tail_mass", _column(_log_sf, (F.log("xmin") - F.col("mu")) / F.col("sigma"))
     )
     tail = tail_rows(df, fits, x, by)
     lx = F.log("x")
@@ -387,9 +401,8 @@ def fitted_ccdf(
     )
     h = tail_histogram(positive_sample(df, x, by), by)
     joined = attach_fit(h, fits, by).where(F.col("x") >= F.col("xmin"))
-    lognormal = normal_sf((F.log("x") - F.col("mu")) / F.col("sigma")) / normal_sf(
-        (F.log("xmin") - F.col("mu")) / F.col("sigma")
-    )
+    log_tail = [_column(_log_sf, (F.log(c) - F.col("mu")) / F.col("sigma")) for c in ("x", "xmin")]
+    lognormal = F.exp(log_tail[0] - log_tail[1])
     return joined.select(
         *by,
         "x",

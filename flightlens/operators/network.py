@@ -109,5 +109,7 @@ def pagerank(
         )
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change:.1e} after {max_iter} steps")
     total = ranks.agg(F.sum("pr").alias("t"))
     return attach_row(ranks, total).select("airport", (F.col("pr") / F.col("t")).alias("pagerank"))

@@ -62,9 +62,10 @@ def run_merge_corrections(
 
     The table is keyed by the flight and partitioned by flight month, so a
     load only rewrites the months its rows fall in.  Each commit publishes a
-    new table version recording the last load day applied; a restart reads
-    that marker and continues with the next day, and a day applied twice
-    changes nothing because versions compete by (loaded_at, record_id).
+    new table version recording the last load day applied and its number of records.  A
+    restart applies that day again if it has grown since, and continues with
+    the next; applying a record twice changes nothing because versions compete
+    by (loaded_at, record_id).
     Loads are selected by ``loaded_at`` ranges, which reach the Parquet scan,
     so a run reads only the row groups of the days it applies when the feed
     is stored in load order.  ``max_days`` bounds the days applied in this
@@ -72,21 +73,21 @@ def run_merge_corrections(
     """
     table = KeyedTable(spark, table_path, feed.FLIGHT_KEY, partition_by="flight_month")
     manifest = table.manifest()
-    done = manifest.get("batch") if manifest else None
+    done, size = (manifest["batch"].split("#") if manifest else (None, 0))
     pending = all_records
     if done is not None:
-        pending = pending.where(F.col("loaded_at") >= _day_range(done)[1])
+        pending = pending.where(F.col("loaded_at") >= _day_range(done)[0])
     # Distinct load days still to apply: bounded by the calendar, not by the rows.
-    days = sorted(
-        str(r.d) for r in pending.select(_utc_day(F.col("loaded_at")).alias("d")).distinct().collect()
-    )
+    counts = pending.groupBy(_utc_day(F.col("loaded_at")).alias("d")).agg(F.count("*").alias("n")).collect()
+    sizes = {str(r.d): r.n for r in counts if str(r.d) != done or r.n > int(size)}
+    days = sorted(sizes)
     if max_days is not None:
         days = days[:max_days]
     applied = []
     for day in days:
         start, end = _day_range(day)
         batch = all_records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        table.upsert(_with_partition(current_flights(batch)), order_by=[F.col(c) for c in VERSION_ORDER], batch=day)
+        table.upsert(_with_partition(current_flights(batch)), order_by=[F.col(c) for c in VERSION_ORDER], batch=f"{day}#{sizes[day]:015d}")
         applied.append(day)
     return applied
 

@@ -63,7 +63,8 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
     (``.csv`` members), malformed lines, rows dropped for a missing arrival
     delay and rows kept.
     """
-    classified = csv_members.classify_lines(lines).persist()
+    # A member delivered twice in one batch brings each line twice.
+    classified = csv_members.classify_lines(lines.dropDuplicates(LINE_KEY)).persist()
     try:
         parsed = csv_members.parse_flights(classified)
         kept = parsed.where(F.col("arr_delay").isNotNull()).select(

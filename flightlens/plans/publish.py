@@ -78,6 +78,9 @@ def _results(cleaned: DataFrame, requests: DataFrame) -> dict[str, tuple[DataFra
             ["origin", "dest", "rank"],
         ),
         "best_flights": (best, trips.BEST_KEY),
+        "fitted_ccdf": (dist.fitted_ccdf(sample, "n_flights"), ["x"]),
+        "empirical_ccdf": (dist.empirical_ccdf(sample, "n_flights"), ["x"]),
+        "two_leg_trips": (trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"]),
         "plan_trips": (trips.plan_trips(best, requests), ["request_id"]),
         "fit_power_law": (power.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
         "fit_lognormal": (logn.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
@@ -88,6 +91,9 @@ def _results(cleaned: DataFrame, requests: DataFrame) -> dict[str, tuple[DataFra
 def publish_all_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, compute and publish everything; returns one row per published table.
 
+    Each table's new version replaces its contents, so results of flights
+    that were corrected since do not linger.
+
     Without ``out_dir`` the tables go to a new folder under the session's
     shared checkpoint folder.
     """
@@ -95,13 +101,13 @@ def publish_all_results(spark: SparkSession, data_dir: str, out_dir: str | None
         out_dir = os.path.join(checkpoint_dir(spark), f"published-{uuid.uuid4().hex[:8]}")
     records = read_input(spark, data_dir, "flight_records")
     cleaned_table = KeyedTable(spark, f"{out_dir}/cleaned_flights", ["record_id", "year"], partition_by="year")
-    cleaned_table.upsert(feed.clean_flights(records))
+    cleaned_table.upsert(feed.clean_flights(records), replace=True)
     cleaned = cleaned_table.read()
     requests = read_input(spark, data_dir, "trip_requests")
     summary = []
     for name, (df, keys) in _results(cleaned, requests).items():
         table = KeyedTable(spark, f"{out_dir}/{name}", keys)
-        version = table.upsert(df)
+        version = table.upsert(df, replace=True)
         n = table.read(version).count()
         summary.append((name, ",".join(keys), version, n, f"{out_dir}/{name}"))
     summary.append(

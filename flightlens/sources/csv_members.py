@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from flightlens.functions import fields
 
-# One CSV field: a quoted text with doubled quotes inside, or unquoted text.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: runs of plain and of quoted text.  Possessive runs neither
+# recurse nor backtrack, so a field may have any length.
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 # A whole well-formed line: fields separated by commas.
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
+WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field followed by a comma, applied to the line with one comma appended.
 _FIELD_THEN_COMMA = rf"({_FIELD}),"
 
@@ -64,7 +65,7 @@ def split_fields(text: Column) -> Column:
 def unquote(f: Column) -> Column:
     """Remove a field's surrounding quotes and undouble the quotes inside."""
     return F.when(
-        f.startswith('"'),
+        f.startswith('"') & f.endswith('"'),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
     ).otherwise(f)
 

@@ -111,14 +111,16 @@ class KeyedTable:
         order_by: Sequence[Column] | None = None,
         delete_keys: DataFrame | None = None,
         batch: str | int | None = None,
+        replace: bool = False,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
         Without ``order_by`` an incoming row always replaces the stored row of
-        its key, and a batch must not hold a key twice.  With ``order_by``, the
+        its key, and of incoming rows that repeat a key one is kept.  With ``order_by``, the
         stored and incoming rows of a key compete and the largest by those
         columns wins, which makes the upsert idempotent and independent of how
-        loads are batched.  ``delete_keys`` removes keys (after the merge).
+        loads are batched.  ``delete_keys`` removes keys (after the merge).  With
+        ``replace`` the new version holds the incoming rows alone.
 
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
@@ -129,6 +131,8 @@ class KeyedTable:
         if batch is not None and current is not None and current.get("batch") is not None:
             if _marker_key(current["batch"]) >= _marker_key(batch):
                 return None
+        if replace:
+            current = None
 
         if self.partition_by is not None:
             touched_df = rows.select(self.partition_by)
@@ -189,6 +193,7 @@ class KeyedTable:
 
     def _merge(self, stored: DataFrame | None, rows: DataFrame, order_by) -> DataFrame:
         if order_by is None:
+            rows = rows.dropDuplicates(self.keys)
             if stored is None:
                 return rows
             return stored.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)

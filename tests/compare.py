@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,11 @@ import pandas as pd
 TABLES = ["flight_records", "csv_lines", "trip_requests", "result_lines", "airports"]
 
 
+def data_root() -> Path:
+    """The folder that holds the test tables."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

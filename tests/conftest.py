@@ -1,16 +1,12 @@
-import os
 import sys
 from pathlib import Path
 
 import pytest
+from compare import data_root
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from flightlens.session import build_session, checkpoint_dir

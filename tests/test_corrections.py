@@ -69,3 +69,11 @@ def test_batching_does_not_change_the_result(spark, tmp_path):
     assert _state(corrections.read_current_flights(spark, one_go)) == _state(
         corrections.read_current_flights(spark, day_by_day)
     )
+
+
+def test_a_day_that_grows_is_applied_again(spark, tmp_path):
+    feed = _feed(spark)
+    path = str(tmp_path / "current")
+    corrections.run_merge_corrections(spark, feed.where("record_id < 8"), path)
+    assert corrections.run_merge_corrections(spark, feed, path) == ["2008-03-02"]
+    assert _state(corrections.read_current_flights(spark, path)) == _state(corrections.current_flights(feed))

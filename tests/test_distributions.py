@@ -74,7 +74,7 @@ def _sf(z):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
 def test_lognormal_fit_and_comparison_follow_their_equations(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     power = plans.fit_power_law(spark, data_dir).collect()[0]
@@ -108,3 +108,16 @@ def test_lognormal_fit_and_comparison_follow_their_equations(spark, scale):
     assert curves[0].empirical == 1.0 and math.isclose(curves[0].power_law, 1.0)
     assert math.isclose(curves[0].lognormal, 1.0)
     assert all(b.empirical < c.empirical for b, c in zip(curves[1:], curves[:-1]))
+
+
+def test_lognormal_cutoff_solves_its_equation_far_out():
+    from flightlens.operators import distributions as dist
+
+    for ratio in (0.3, 0.9, 0.999, 0.9999, 0.999999):
+        (z,) = dist._solve_truncated_lognormal([ratio])
+        # The truncated normal's moments by summing its density over a fine grid of excesses.
+        t = np.linspace(0, 60 / max(z, 1), 2_000_001)
+        w = np.exp(-z * t - t * t / 2)
+        w[0] /= 2
+        mean = (w * t).sum() / w.sum()
+        assert abs((w * (t - mean) ** 2).sum() / w.sum() / mean**2 - ratio) < 2e-4 * (1 - ratio) + 1e-5

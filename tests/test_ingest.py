@@ -129,3 +129,22 @@ def test_raw_csv_files_by_year_and_renamed_headers(spark, tmp_path):
     assert sorted(r.carrier for r in kept) == ["C1", "C2", "C3"]
     wide = spark.createDataFrame([tuple(range(60))], ",".join(f"c{i} int" for i in range(60)))
     assert csv_members.first_columns(wide).columns == [f"c{i}" for i in range(55)]
+
+
+def test_long_and_oddly_quoted_fields(spark):
+    # Invented fields: text around closed quotes is data; only an open quote or a missing field is not.
+    fields = ["x" * 100_000, '"' + "y, " * 50_000 + '"', 'ab "cd" ef', '"say ""hi"""', ""]
+    lines = ["a,b,c", *(f"1,{f},2" for f in fields), '1,"open,2', "1,2"]
+    rows = [("z.zip", "m.csv", i + 1, line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "archive string, member string, line_no int, line string")
+    found = csv_members.classify_lines(table).orderBy("line_no").select("kind", "values").collect()
+    assert [r.kind for r in found] == ["header"] + ["data"] * len(fields) + ["malformed"] * 2
+    assert [r["values"][1] for r in found[1:-2]] == fields
+
+
+def test_a_member_twice_in_one_batch_is_stored_once(spark, tmp_path):
+    members = [("z.zip", "a.csv", i + 1, line) for i, line in enumerate(MEMBER_A)]
+    table = spark.createDataFrame(members * 2, "archive string, member string, line_no int, line string")
+    counts = ingest.run_csv_ingest(spark, table, str(tmp_path / "twice"))
+    assert counts["n_kept"] == KeyedTable(spark, str(tmp_path / "twice/flights"), ingest.LINE_KEY, partition_by="year").read().count()
+    assert counts["n_lines"] == len(MEMBER_A)

@@ -59,3 +59,18 @@ def test_export_and_import_jobs(spark, sf0001, tmp_path):
     rejected = spark.read.parquet(f"{imported}/rejected")
     assert by_kind.count() + rejected.count() == source.count()
     assert by_kind.count() == results.import_result_text(spark, sf0001).count()
+
+
+def test_publishing_again_replaces_results_of_corrected_flights(spark, sf0001, tmp_path):
+    from flightlens.plans.flights import cleaned
+
+    day = "timestamp '2008-01-01'"
+    earlier = tmp_path / "earlier"
+    spark.read.parquet(f"{sf0001}/flight_records.parquet").where(f"loaded_at < {day}").write.parquet(
+        str(earlier / "flight_records.parquet")
+    )
+    spark.read.parquet(f"{sf0001}/trip_requests.parquet").write.parquet(str(earlier / "trip_requests.parquet"))
+    publish.publish_all_results(spark, str(earlier), str(tmp_path / "out"))
+    summary = publish.publish_all_results(spark, sf0001, str(tmp_path / "out")).collect()
+    (row,) = [r for r in summary if r.table == "cleaned_flights"]
+    assert row.n_rows == cleaned(spark, sf0001).count()

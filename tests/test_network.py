@@ -24,7 +24,7 @@ def _edges(data_dir, extra=""):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reachable_airports_match_breadth_first_search(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     edges = _edges(data_dir, "AND year = 2008")
@@ -52,7 +52,7 @@ def test_reachable_airports_match_breadth_first_search(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pagerank_matches_a_dense_solution(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     edges = _edges(data_dir)

@@ -12,7 +12,7 @@ CHECKED = [n for n in available() if n in catalog.QUESTIONS]
 @pytest.mark.parametrize("name", CHECKED)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_question_matches_reference_sql(spark, name, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     got = catalog.QUESTIONS[name](spark, data_dir)

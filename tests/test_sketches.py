@@ -12,7 +12,7 @@ from flightlens.plans.reference_sql import reference_sql
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quantiles_have_small_rank_error(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     flights = duckdb_rows(data_dir, reference_sql("clean_flight_records"))
@@ -31,7 +31,7 @@ def test_quantiles_have_small_rank_error(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_aircraft_within_five_percent(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     exact = duckdb_rows(
@@ -49,7 +49,7 @@ def test_distinct_aircraft_within_five_percent(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_route_heavy_hitters_bounds(spark, scale):
-    from conftest import data_root
+    from compare import data_root
 
     data_dir = str(data_root() / scale)
     flights = duckdb_rows(data_dir, reference_sql("clean_flight_records"))
