@@ -45,9 +45,9 @@ def _category(c: str):
 
 
 def _encoders(categories=CATEGORIES):
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categories
-    ]
+    indexer = StringIndexer(
+        inputCols=list(categories), outputCols=[f"{c}_idx" for c in categories], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categories],
         outputCols=[f"{c}_vec" for c in categories],
@@ -55,7 +55,7 @@ def _encoders(categories=CATEGORIES):
         dropLast=True,
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categories], outputCol="features")
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
 def fit_delay_model(train: DataFrame, label: str = "arr_delay", reg: float = 0.05) -> PipelineModel:

@@ -76,6 +76,8 @@ def pagerank(
     d / (1 - d) times the last change, so ``tol`` = 1e-8 keeps the
     scores within about 6e-8 relative of the solution.
     """
+    # Nodes and transitions both read the routes.
+    edges = cut_lineage(edges)
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = cut_lineage(
         edges.select(F.col("src").alias("airport")).union(edges.select(F.col("dst").alias("airport"))).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.operators.common import attach_row
+from flightlens.session import cut_lineage
 
 
 def approx_quantiles(
@@ -72,7 +73,8 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, k: int = 200
         [df.schema[c] for c in keys]
         + [T.StructField("n", T.LongType()), T.StructField("is_total", T.BooleanType())]
     )
-    partial = df.select(*keys).mapInPandas(_misra_gries(keys, k), schema)
+    # Written once, as totals and estimates both read the summaries.
+    partial = cut_lineage(df.select(*keys).mapInPandas(_misra_gries(keys, k), schema))
     totals = partial.where("is_total").agg(F.sum("n").alias("n_total"))
     est = partial.where(~F.col("is_total")).groupBy(*keys).agg(F.sum("n").alias("est"))
     return attach_row(est, totals).where(F.col("est") >= F.lit(share) * F.col("n_total"))

@@ -13,6 +13,7 @@ from flightlens.plans import (
     ingest,
     models,
     network,
+    operations,
     publish,
     reports,
     results,
@@ -76,6 +77,13 @@ QUESTIONS = {
     "carrier_route_counts": reports.carrier_route_counts,
     "carrier_on_time_share": reports.carrier_on_time_share,
     "cancellation_reasons": reports.cancellation_reasons,
+    "hub_delay_propagation": operations.hub_delay_propagation,
+    "missed_connections": operations.missed_connections,
+    "carrier_delay_like_for_like": operations.carrier_delay_like_for_like,
+    "route_service_periods": operations.route_service_periods,
+    "flight_version_history": operations.flight_version_history,
+    "reconcile_earlier_results": results.reconcile_earlier_results,
+    "export_cleaned_csv": ingest.export_cleaned_csv,
     "merge_flight_corrections": corrections.merge_flight_corrections,
     "reachable_airports": network.reachable_airports,
     "airport_pagerank": network.airport_pagerank,

@@ -7,11 +7,14 @@ The jobs take any DataFrame of that layout, such as the output of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
 from flightlens.operators import aggregates, ranking
+from flightlens.session import checkpoint_dir
 from flightlens.sources import csv_members
 from flightlens.sources.result_text import write_result_text
 from flightlens.sources.tables import KeyedTable, read_input
@@ -36,6 +39,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_members.quarantine_bad_lines(csv_lines(spark, data_dir))
 
 
+def export_cleaned_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the kept lines as cleaned CSV files per year, and return what the files hold.
+
+    Without ``out_dir`` they go to a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or f"{checkpoint_dir(spark)}/cleaned-csv-{uuid.uuid4().hex}"
+    csv_members.write_named_columns(csv_lines(spark, data_dir), out_dir)
+    return csv_members.read_named_columns(spark, out_dir).drop("flight_year")
+
+
 def rank_csv_airports(kept: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest three-character codes among kept CSV rows."""
     pop = aggregates.airport_popularity(kept).where(fields.is_airport_code("airport"))

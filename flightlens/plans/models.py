@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import models
 from flightlens.plans.flights import cleaned, records
+from flightlens.session import cut_lineage
 
 SPLIT_DATE = dt.date(2008, 7, 1)
 
 
 def _split(df: DataFrame):
-    train = df.where(F.col("flight_date") < F.lit(SPLIT_DATE))
+    """Flights to learn from, written once as fitting reads them many times, and flights to score."""
+    train = cut_lineage(df.where(F.col("flight_date") < F.lit(SPLIT_DATE)))
     test = df.where(F.col("flight_date") >= F.lit(SPLIT_DATE))
     return train, test
 

@@ -14,6 +14,8 @@ from importlib import resources
 # Shared views, each defined by the file of the same name, in dependency order.
 SHARED_VIEWS = [
     "cleaned_flights",
+    "timed_flights",
+    "import_result_text",
     "best_flights",
     "two_leg_trips",
     "parse_trip_requests",

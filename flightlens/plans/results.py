@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.operators import reconcile
 from flightlens.plans import flights
 from flightlens.sources import result_text
 from flightlens.sources.tables import read_input
@@ -15,6 +16,12 @@ def import_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_text.import_result_text(read_input(spark, data_dir, "result_lines"))
 
 
+def reconcile_earlier_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier result lines against today's results, key by key."""
+    current = reconcile.current_results(flights.cleaned(spark, data_dir))
+    return reconcile.reconcile(import_result_text(spark, data_dir), current)
+
+
 def export_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route-carrier mean arrival delays as numbered key-tab-value lines."""
     rows = flights.route_carrier_arrival_delay(spark, data_dir)

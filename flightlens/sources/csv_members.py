@@ -14,7 +14,7 @@ fields by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
@@ -39,6 +39,16 @@ FIELD_NAMES = {
     "arr_delay": "ArrDelay",
 }
 KEPT_RAW_COLUMNS = 55
+# Header names of those columns, in the order of the public on-time layout.
+LAYOUT_COLUMNS = """
+    Year Quarter Month DayofMonth DayOfWeek FlightDate UniqueCarrier AirlineID Carrier TailNum FlightNum
+    Origin OriginCityName OriginState OriginStateFips OriginStateName OriginWac Dest DestCityName DestState
+    DestStateFips DestStateName DestWac CRSDepTime DepTime DepDelay DepDelayMinutes DepDel15
+    DepartureDelayGroups DepTimeBlk TaxiOut WheelsOff WheelsOn TaxiIn CRSArrTime ArrTime ArrDelay
+    ArrDelayMinutes ArrDel15 ArrivalDelayGroups ArrTimeBlk Cancelled CancellationCode Diverted
+    CRSElapsedTime ActualElapsedTime AirTime Flights Distance DistanceGroup CarrierDelay WeatherDelay
+    NASDelay SecurityDelay LateAircraftDelay
+""".split()
 
 MEMBER_KEY = ["archive", "member"]
 INGESTED_COLUMNS = [
@@ -166,6 +176,46 @@ def ingest_monthly_csv(lines: DataFrame, field_names: dict[str, str] = FIELD_NAM
     return parse_flights(classify_lines(lines, field_names), field_names).where(F.col("arr_delay").isNotNull())
 
 
+def named_columns(lines: DataFrame) -> DataFrame:
+    """Kept lines with the layout's first 55 columns as text under their header names.
+
+    Fields are unquoted and otherwise unchanged.  A missing value is an empty
+    text; null means that the member's header lacks the name.  ``flight_year``
+    is the year of the flight date.
+    """
+    known = set(FIELD_NAMES.values())
+    names = FIELD_NAMES | {name: name for name in LAYOUT_COLUMNS if name not in known}
+    data = classify_lines(lines, names).where(F.col("kind") == "data")
+    return data.where(fields.parse_number(_field("ArrDelay")).isNotNull()).select(
+        *MEMBER_KEY,
+        "line_no",
+        *[_field(name).alias(name) for name in LAYOUT_COLUMNS],
+        F.year(fields.iso_date(_field("FlightDate"))).alias("flight_year"),
+    )
+
+
+# Texts are written as they are: empty ones quoted, nulls as nothing between commas.
+CSV_LAYOUT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_named_columns(lines: DataFrame, path: str) -> None:
+    """Write :func:`named_columns` as CSV files with a header, one new folder per year."""
+    named_columns(lines).write.partitionBy("flight_year").options(**CSV_LAYOUT).csv(path)
+
+
+def read_named_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Read back the files of :func:`write_named_columns`, empty texts and nulls told apart."""
+    columns = ["archive string", "member string", "line_no int", *[f"{name} string" for name in LAYOUT_COLUMNS]]
+    reader = spark.read.schema(", ".join([*columns, "flight_year int"])).options(**CSV_LAYOUT)
+    return reader.option("nullValue", "\0").option("emptyValue", "").csv(path)
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines that cannot become flights, with the reason and the stored line."""
     classified = classify_lines(lines)

@@ -9,7 +9,7 @@ flight, kept only when it carries a numeric arrival delay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
@@ -82,6 +82,7 @@ def current_versions(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 OPTIONAL_COLUMNS = ("crs_dep_time", "dep_delay")
+CARRIED_COLUMNS = (*OPTIONAL_COLUMNS, "crs_arr_time")
 
 
 def clean_flights(records: DataFrame, carry: tuple[str, ...] = OPTIONAL_COLUMNS) -> DataFrame:
@@ -90,16 +91,18 @@ def clean_flights(records: DataFrame, carry: tuple[str, ...] = OPTIONAL_COLUMNS)
     Columns: record_id, flight_date, year, carrier, flight_num, origin, dest,
     crs_dep_time (padded ``HHmm`` or null), dep_delay, arr_delay.
 
-    ``carry`` names the optional columns to keep (crs_dep_time, dep_delay).
+    ``carry`` names the optional columns to keep (crs_dep_time, dep_delay;
+    crs_arr_time, padded alike, only on request).
     The version choice is one aggregation over a struct, which the optimizer
     cannot prune, so a question that needs neither passes ``carry=()`` and
     shuffles only keys, ids and arrival delays.
     """
-    carry = tuple(c for c in OPTIONAL_COLUMNS if c in carry)
+    carry = tuple(c for c in CARRIED_COLUMNS if c in carry)
     latest = current_versions(records, [*carry, "arr_delay"])
     extras = {
         "crs_dep_time": fields.pad_clock("crs_dep_time").alias("crs_dep_time"),
         "dep_delay": fields.parse_number("dep_delay").alias("dep_delay"),
+        "crs_arr_time": fields.pad_clock("crs_arr_time").alias("crs_arr_time"),
     }
     return (
         latest.withColumn("arr_delay", fields.parse_number("arr_delay"))
@@ -118,6 +121,39 @@ def clean_flights(records: DataFrame, carry: tuple[str, ...] = OPTIONAL_COLUMNS)
     )
 
 
+def version_history(records: DataFrame) -> DataFrame:
+    """Every version of every flight with the time span in which it was the current one.
+
+    Versions of a flight follow each other by ``loaded_at``, then
+    ``record_id``.  The versions current at a moment T are those with
+    ``valid_from`` at or before T and ``valid_to`` null or after T.
+
+    The rows are dealt out by flight once; removing repeats and ordering the
+    versions both happen inside that partitioning.
+    """
+    versions = (
+        records.select(*FLIGHT_KEY, "record_id", "loaded_at", "dep_delay", "arr_delay", "cancelled", "diverted")
+        .repartition(*FLIGHT_KEY)
+        .dropDuplicates([*FLIGHT_KEY, "record_id"])
+    )
+    flight = Window.partitionBy(*FLIGHT_KEY).orderBy("loaded_at", "record_id")
+    delay = fields.parse_number("arr_delay")
+    # The next version exists when its record_id does, whatever its other fields.
+    return versions.select(
+        "record_id",
+        *FLIGHT_KEY,
+        F.row_number().over(flight).cast("int").alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(flight).alias("valid_to"),
+        F.lead("record_id").over(flight).isNull().alias("is_current"),
+        "dep_delay",
+        "arr_delay",
+        "cancelled",
+        "diverted",
+        (delay - F.lag(delay).over(flight)).alias("arr_delay_change"),
+    )
+
+
 def cleaning_report(records: DataFrame) -> DataFrame:
     """Counts of the cleaning steps in one row.
 
