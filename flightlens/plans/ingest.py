@@ -65,7 +65,7 @@ def top_airports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 
-def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=None) -> dict:
+def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=None, writer=None) -> dict:
     """Ingest CSV lines into keyed tables under ``out_dir``.
 
     Writes ``flights`` (kept rows, keyed by archive, member and line number,
@@ -83,7 +83,7 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
         kept = parsed.where(F.col("arr_delay").isNotNull()).select(
             *csv_members.INGESTED_COLUMNS, "raw_fields"
         )
-        KeyedTable(spark, f"{out_dir}/flights", LINE_KEY, partition_by="year").upsert(kept, batch=batch)
+        KeyedTable(spark, f"{out_dir}/flights", LINE_KEY, partition_by="year").upsert(kept, batch=batch, writer=writer)
         bad = classified.where(F.col("kind") == "malformed").select(
             *LINE_KEY, F.lit("malformed").alias("reason"), "line"
         ).unionByName(
@@ -91,7 +91,7 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
                 *LINE_KEY, F.lit("missing_arrival_delay").alias("reason"), "line"
             )
         )
-        KeyedTable(spark, f"{out_dir}/quarantine", LINE_KEY).upsert(bad, batch=batch)
+        KeyedTable(spark, f"{out_dir}/quarantine", LINE_KEY).upsert(bad, batch=batch, writer=writer)
         counts = (
             csv_members.count_lines(classified)
             .agg(

@@ -112,6 +112,7 @@ class KeyedTable:
         delete_keys: DataFrame | None = None,
         batch: str | int | None = None,
         replace: bool = False,
+        writer: str | None = None,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
@@ -125,12 +126,13 @@ class KeyedTable:
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
         beyond it, nothing is written: replaying a batch after a restart adds
-        nothing.  Returns the new version number, or None when skipped.
+        nothing.  Markers are compared only within one ``writer``, such as a
+        stream, whose batches another writer's do not continue.  Returns the
+        new version number, or None when skipped.
         """
+        if self.holds_batch(batch, writer):
+            return None
         current = self.manifest()
-        if batch is not None and current is not None and current.get("batch") is not None:
-            if _marker_key(current["batch"]) >= _marker_key(batch):
-                return None
         if replace:
             current = None
 
@@ -183,6 +185,7 @@ class KeyedTable:
             "schema": rows.schema.json(),
             "partitions": parts,
             "batch": batch if batch is not None else (current or {}).get("batch"),
+            "writer": writer if writer is not None else (current or {}).get("writer"),
         }
         storage.mkdirs(self.spark, self._versions_dir())
         if not storage.write_text_atomically(
@@ -191,6 +194,18 @@ class KeyedTable:
             raise RuntimeError(f"another writer published version {version} of {self.path}")
         return version
 
+    def written_by_other(self, writer: str | None) -> bool:
+        """True when the newest version comes from another named writer."""
+        last = (self.manifest() or {}).get("writer")
+        return writer is not None and last is not None and last != writer
+
+    def holds_batch(self, batch: str | int | None, writer: str | None = None) -> bool:
+        """True when the newest version records this writer's ``batch`` or a later one."""
+        last = (self.manifest() or {}).get("batch")
+        if batch is None or last is None or self.written_by_other(writer):
+            return False
+        return _marker_key(last) >= _marker_key(batch)
+
     def _merge(self, stored: DataFrame | None, rows: DataFrame, order_by) -> DataFrame:
         if order_by is None:
             rows = rows.dropDuplicates(self.keys)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from flightlens.plans.ingest import LINE_KEY, run_csv_ingest
 from flightlens.sources import csv_members
 from flightlens.sources.tables import KeyedTable
+from flightlens.streaming.identity import stream_id
 
 
 def csv_ingest_sink(out_dir: str):
     def apply(lines: DataFrame, batch_id: int) -> None:
-        run_csv_ingest(lines.sparkSession, lines, out_dir, batch=batch_id)
+        run_csv_ingest(lines.sparkSession, lines, out_dir, batch=batch_id, writer=stream_id(lines))
 
     return apply
 

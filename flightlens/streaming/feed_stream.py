@@ -17,6 +17,9 @@ Sinks apply the changes inside ``foreachBatch`` to keyed tables
 * the best-flight table recomputes only the keys the batch touched from a
   table of current cleaned flights, which is idempotent by construction.
 
+A stream with a new checkpoint has no versions yet and reads the feed from its
+start, so its first batch replaces what an earlier stream left in the tables.
+
 State grows with the number of flights because a correction may arrive at
 any time; use the RocksDB state store provider for large feeds.
 """
@@ -33,6 +36,7 @@ from flightlens.functions import fields
 from flightlens.operators import trips
 from flightlens.sources.feed import FLIGHT_KEY, RECORD_COLUMNS
 from flightlens.sources.tables import KeyedTable
+from flightlens.streaming.identity import stream_id
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -114,7 +118,7 @@ def popularity_sink(table_path: str):
         deltas = changes.select("op", F.explode(F.array("origin", "dest")).alias("airport")).groupBy(
             "airport"
         ).agg(F.sum("op").alias("delta"))
-        _add_and_publish(table, deltas, ["airport"], {"n_flights": "delta"}, batch_id, "n_flights")
+        _add_and_publish(table, deltas, ["airport"], {"n_flights": "delta"}, batch_id, "n_flights", stream_id(changes))
 
     return apply
 
@@ -135,22 +139,23 @@ def daily_delay_sink(table_path: str):
             {"n_flights": "dn", "sum_arr_delay": "ds"},
             batch_id,
             "n_flights",
+            stream_id(changes),
         )
 
     return apply
 
 
-def _add_and_publish(table, deltas, keys, sums, batch_id, count_col) -> None:
+def _add_and_publish(table, deltas, keys, sums, batch_id, count_col, writer) -> None:
     """Add delta columns to the stored values of their keys and publish a version.
 
     Only the stored partitions the deltas touch are read.  Keys whose count
     falls to zero are deleted.  A batch already recorded is skipped.
     """
-    current = table.manifest()
-    if current is not None and current.get("batch") is not None and current["batch"] >= batch_id:
+    if table.holds_batch(batch_id, writer):
         return
+    afresh = table.latest_version() is None or table.written_by_other(writer)
     deltas = deltas.persist()
-    if current is not None:
+    if not afresh:
         parts = None
         if table.partition_by is not None:
             parts = [r[0] for r in deltas.select(table.partition_by).distinct().collect()]
@@ -170,6 +175,8 @@ def _add_and_publish(table, deltas, keys, sums, batch_id, count_col) -> None:
             updated.where(F.col(count_col) > 0),
             delete_keys=updated.where(F.col(count_col) <= 0),
             batch=batch_id,
+            replace=afresh,
+            writer=writer,
         )
     finally:
         updated.unpersist()
@@ -194,6 +201,7 @@ def best_flights_sink(current_path: str, best_path: str):
     def apply(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         month = (F.year("flight_date") * 100 + F.month("flight_date")).cast("int")
+        writer = stream_id(changes)
         changes = changes.withColumn("flight_month", month).persist()
         try:
             current = KeyedTable(spark, current_path, FLIGHT_KEY, partition_by="flight_month")
@@ -201,7 +209,7 @@ def best_flights_sink(current_path: str, best_path: str):
             removed = changes.where(F.col("op") == -1).select(*FLIGHT_KEY, "flight_month").join(
                 added.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti"
             )
-            current.upsert(added, delete_keys=removed)
+            current.upsert(added, delete_keys=removed, replace=current.written_by_other(writer), writer=writer)
             touched = (
                 trips.best_flights(changes.select(*added.columns))
                 .select(*trips.BEST_KEY)
@@ -219,7 +227,13 @@ def best_flights_sink(current_path: str, best_path: str):
             best_now = trips.best_flights(flights_now).join(touched.select(*trips.BEST_KEY), trips.BEST_KEY, "left_semi")
             best = KeyedTable(spark, best_path, trips.BEST_KEY, partition_by="flight_month")
             gone = touched.join(best_now.select(*trips.BEST_KEY), trips.BEST_KEY, "left_anti")
-            best.upsert(best_now.withColumn("flight_month", month), delete_keys=gone, batch=batch_id)
+            best.upsert(
+                best_now.withColumn("flight_month", month),
+                delete_keys=gone,
+                batch=batch_id,
+                replace=best.written_by_other(writer),
+                writer=writer,
+            )
             touched.unpersist()
         finally:
             changes.unpersist()

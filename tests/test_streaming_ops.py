@@ -99,3 +99,17 @@ def test_watermark_drops_rows_for_closed_windows(spark, tmp_path):
         "AAA", dt.datetime(2008, 3, 1, 10, 0), 1, 5.0
     )
     assert all(r.window_start.date() != base or r.n_flights == 1 for r in rows)
+
+
+def test_a_new_checkpoint_rebuilds_an_existing_table(spark, tmp_path):
+    d, t = dt.date(2008, 1, 5), dt.datetime
+    feed = str(tmp_path / "feed")
+    first = [_row(1, t(2008, 1, 6), d, "1", "AAA", "BBB", "0700", "1.00", "2.00")]
+    second = [_row(2, t(2008, 1, 7), d, "2", "AAA", "CCC", "0800", "1.00", "3.00")]
+    _write_files(spark, feed, [first, second])
+    table = str(tmp_path / "counts")
+    for checkpoint in ("one", "one", "two"):
+        feed_stream.start_popularity_stream(_stream(spark, feed), table, str(tmp_path / checkpoint)).awaitTermination()
+        counts = KeyedTable(spark, table, ["airport"])
+        assert {r.airport: r.n_flights for r in counts.read().collect()} == {"AAA": 2, "BBB": 1, "CCC": 1}
+    assert len(counts.versions()) == 4
