@@ -186,10 +186,17 @@ def named_columns(lines: DataFrame) -> DataFrame:
     known = set(FIELD_NAMES.values())
     names = FIELD_NAMES | {name: name for name in LAYOUT_COLUMNS if name not in known}
     data = classify_lines(lines, names).where(F.col("kind") == "data")
-    return data.where(fields.parse_number(_field("ArrDelay")).isNotNull()).select(
+    kept = data.where(fields.parse_number(_field("ArrDelay")).isNotNull())
+    # All fields are unquoted in one step; one expression per column would be too much generated code.
+    texts = kept.select("*", F.explode(F.array(_unquote_all(F.col("values")))).alias("texts"))
+
+    def text(name: str) -> Column:
+        return F.when(F.col(_pos(name)) > 0, F.get("texts", F.col(_pos(name)) - 1))
+
+    return texts.select(
         *MEMBER_KEY,
         "line_no",
-        *[_field(name).alias(name) for name in LAYOUT_COLUMNS],
+        *[text(name).alias(name) for name in LAYOUT_COLUMNS],
         F.year(fields.iso_date(_field("FlightDate"))).alias("flight_year"),
     )
 
