@@ -2,9 +2,9 @@
 
 The vectors of a label are dealt to shards, and each shard's vectors are built
 into a hierarchical navigable small-world graph.  Every vector of the label is
-looked up in every shard of it.  Before a graph is used, its answers to some
-of its own vectors are compared with an exhaustive search, and its beam is
-widened until they agree.  Links are verified by their exact cosine, and
+looked up in every shard of it.  Before a graph is used, its answers for
+vectors with few and with many links are compared with an exhaustive search,
+and its beam is widened until they agree.  Links are verified by their exact cosine, and
 linked vectors form components.
 """
 
@@ -142,17 +142,41 @@ class SmallWorld:
         skipped = np.cumsum(counts) - counts
         return other[np.arange(counts.sum()) + np.repeat(first[nodes] - skipped, counts)]
 
-    def audited_beam(self, least: float, recall: float, audits: int = 100) -> int:
-        """The first beam, doubled as needed, that finds the wanted share of links of some of its own points."""
-        chosen = np.random.default_rng(6).permutation(len(self.points))[:audits]
-        wanted = recall * sum(int((self.points @ self.points[i] >= least).sum()) for i in chosen)
+    def audited_beam(self, least: float, recall: float, audits: int = 1000, sampled: int = 3000) -> int:
+        """The first beam, doubled as needed, that finds the wanted share of links in groups of every size.
+
+        Half of the audited vectors are points of the graph, half are moved a
+        little away from one, as vectors of other shards are.  They are
+        classed by their number of links, and every class must reach
+        ``recall`` as the mean of its vectors' own shares: the many links of
+        a large group would outweigh all that small ones miss.
+        """
+        rng = np.random.default_rng(6)
+        asked = self.points[rng.permutation(len(self.points))[:sampled]]
+        aside = rng.normal(size=asked.shape).astype(np.float32)
+        aside -= (aside * asked).sum(1, keepdims=True) * asked
+        aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-12)
+        cosine = (1 + least) / 2
+        asked[1::2] = cosine * asked[1::2] + np.sqrt(1 - cosine * cosine) * aside[1::2]
+        links = np.array([np.count_nonzero(self.points @ q >= least) for q in asked])
+        sizes = np.frexp(links)[1]
+        classes = [np.flatnonzero(sizes == size)[:audits] for size in np.unique(sizes[links > 0])]
         beam = 16
         while beam < len(self.points) // 8:
-            if sum(len(self.within(self.points[i], least, beam)) for i in chosen) >= wanted:
+            if all(self._reaches(recall, asked[own], links[own], least, beam) for own in classes):
                 return beam
             beam *= 2
         return len(self.points)
 
+    def _reaches(self, recall: float, asked: np.ndarray, links: np.ndarray, least: float, beam: int) -> bool:
+        """Whether the mean share of links found is ``recall`` or more; stops once it cannot be."""
+        spare = (1 - recall) * len(asked) + 1e-9
+        for q, n in zip(asked, links):
+            spare -= 1 - len(self.within(q, least, beam)) / n
+            if spare < 0:
+                return False
+        return True
+
 
 def link_near_vectors(
     vectors: DataFrame,

@@ -46,6 +46,18 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_vectors.link_near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_hides_no_missed_pairs(spark):
+    rng = np.random.default_rng(3)
+    ends = rng.normal(size=(1000, 24))
+    group = rng.normal(size=24) + rng.normal(size=(1000, 24)) * 0.02
+    points = rng.permutation(np.vstack([group, ends, ends + rng.normal(size=ends.shape) * 0.1]))
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors.link_near_vectors(table).collect()}
+    links = (cosines(points) >= 0.98).sum(1) - 1
+    paired = np.flatnonzero(links == 1)
+    assert len(paired) > 1900 and sum(found[i] == 1 for i in paired.tolist()) >= 0.999 * len(paired)
+
+
 def test_neighbours_are_exact_in_score_and_near_in_recall(spark):
     points, table = vectors(spark, 2, 1000)
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
