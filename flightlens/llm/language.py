@@ -3,7 +3,8 @@
 A text becomes a vector of TF-IDF weights of its letter trigrams, hashed to a
 fixed number of slots and scaled to unit length.  The vectors of each language
 are clustered, and a new text takes the language of the centroid with the
-largest cosine.  A text far from every centroid is rejected.
+largest cosine.  A text is rejected when it is farther from that centroid than
+nearly all texts of the language with its length are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ SLOTS = 8192
 #: Texts turned into vectors at a time: 8 MB of floats.
 BLOCK = 256
 
+#: Lengths in characters, from which on a language has a rejection floor each.
+LENGTHS = 2 ** np.arange(14)
+
+#: Texts that a floor is measured on at least, where half of the sample is not less.
+FLOOR_TEXTS = 50
+
 #: What no text is called when it has no letter.
 UNDETERMINED = "und"
 
@@ -70,14 +77,34 @@ def cluster(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def rejection_floors(texts: list[str], idf: np.ndarray, k: int, percentile: float) -> np.ndarray:
+    """For each of ``LENGTHS``, the cosine that all but ``percentile`` per cent of a language's texts exceed.
+
+    The cosines are those of one half of the texts, cut to the length, with
+    centroids of the other half.  Lengths that few texts have take the floor
+    of the length before.
+    """
+    halves = [texts[::2], texts[1::2]] if len(texts) > 1 else [texts, texts]
+    centres = [cluster(vectors(half, idf), k) for half in halves]
+    floors = np.zeros(len(LENGTHS))
+    for i, length in enumerate(LENGTHS.tolist()):
+        cuts = [[t[:length] for t in half if len(t) >= length] for half in halves]
+        if sum(map(len, cuts)) < min(FLOOR_TEXTS, (len(texts) + 1) // 2):
+            floors[i:] = floors[i - 1] if i else 0
+            break
+        cosines = [(vectors(cut, idf) @ other.T).max(1) for cut, other in zip(cuts, centres[::-1]) if cut]
+        floors[i] = np.percentile(np.concatenate(cosines), percentile)
+    return floors
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids[i]`` belongs to ``languages[i]``; cosines under ``floor`` are rejected."""
+    """``centroids[i]`` belongs to ``languages[i]``; ``floors[i]`` has its least cosine for each of ``LENGTHS``."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    floor: float
+    floors: np.ndarray
 
 
 def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.ndarray]:
@@ -111,13 +138,14 @@ def fit(
     key: str = "doc_id",
     per_language: int = 500,
     clusters: int = 4,
+    percentile: float = 1.0,
 ) -> LanguageModel:
     """Learn from the rows with a language and a text.
 
     Document frequencies count every row.  The centroids of a language come
     from at most ``per_language`` of its texts, those with the smallest hash
-    of ``key``.  The rejection floor is a quarter of the lowest cosine that any text
-    of the sample has with its nearest centroid.  Rows with a null language
+    of ``key``.  About ``percentile`` per cent of a language's own texts fall
+    under its rejection floors (see :func:`rejection_floors`).  Rows with a null language
     or text are left out; without any row the model rejects every text.
     """
     known = docs.select(F.col(key).alias("k"), F.col(language).alias("l"), F.col(text).alias("t"))
@@ -132,20 +160,20 @@ def fit(
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["k", "t"])
         points = vectors(group["t"].tolist(), idf)
-        points = points[points.any(1)]
-        if not len(points):
-            return pd.DataFrame({"l": [], "centroid": [], "least": []})
-        found = cluster(points, clusters)
-        least = float((points @ found.T).max(1).min())
-        return pd.DataFrame({"l": group["l"].iloc[0], "centroid": list(found), "least": least})
-
-    rows = sample.groupBy("l").applyInPandas(centroids, "l string, centroid array<float>, least double")
+        lettered = points.any(1)
+        if not lettered.any():
+            return pd.DataFrame({"l": [], "centroid": [], "floors": []})
+        found = cluster(points[lettered], clusters)
+        floors = rejection_floors(group["t"][lettered].tolist(), idf, clusters, percentile)
+        return pd.DataFrame({"l": group["l"].iloc[0], "centroid": list(found), "floors": [floors] * len(found)})
+
+    rows = sample.groupBy("l").applyInPandas(centroids, "l string, centroid array<float>, floors array<double>")
     found = sorted(rows.collect(), key=lambda r: (r.l, r.centroid))
     return LanguageModel(
         idf,
         np.array([r.centroid for r in found], np.float32).reshape(-1, SLOTS),
         [r.l for r in found],
-        min((r.least for r in found), default=4.0) / 4,
+        np.array([r.floors for r in found]).reshape(-1, len(LENGTHS)),
     )
 
 
@@ -154,7 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: str
 
     ``score`` is the cosine with the nearest centroid, 0 to 1.  A text that is
     null or has no letter is ``und`` with score 0, and rejected.  One whose
-    cosine is under the model's floor keeps its nearest language and is
+    cosine is under its language's floor for its length keeps its nearest language and is
     rejected.  Of equal cosines the first language by name wins.  Other
     columns pass through.
     """
@@ -173,11 +201,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: str
                     best, top = cosines.argmax(1), np.clip(cosines.max(1), 0, 1)
                 else:
                     best, top = np.zeros(len(block), int), np.zeros(len(block))
-                for ok, i, s in zip(lettered, best, top):
+                for t, ok, i, s in zip(block, lettered, best, top):
                     ok = ok and bool(m.languages)
                     lang.append(m.languages[i] if ok else UNDETERMINED)
                     score.append(float(s) if ok else 0.0)
-                    rejected.append(not ok or float(s) < m.floor)
+                    rejected.append(not ok or float(s) < m.floors[i, min(len(t).bit_length(), len(LENGTHS)) - 1])
             yield pa.StructArray.from_arrays(
                 [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["lang", "score", "rejected"],

@@ -61,6 +61,17 @@ def test_language_is_right_on_texts_not_learned_from(spark):
     assert language.identify(docs.limit(1), nothing).first().language.rejected
 
 
+def test_long_texts_of_an_unlearned_language_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text is not null")
+    model = language.fit(docs.where("lang != 'es' and doc_id % 4 != 0"))
+    asked = docs.where("lang = 'es' and length(text) >= 200 or lang != 'es' and doc_id % 4 = 0")
+    rejected = {True: [], False: []}
+    for r in language.identify(asked, model).select("lang", "language.rejected").collect():
+        rejected[r.lang == "es"].append(r.rejected)
+    assert len(rejected[True]) > 50 and sum(rejected[True]) >= 0.95 * len(rejected[True])
+    assert len(rejected[False]) > 150 and sum(rejected[False]) <= 0.05 * len(rejected[False])
+
+
 def test_quality_separates_held_out_labels(spark):
     good, bad = ["river", "stone", "garden", "winter"], ["$$$", "CLICK", "!!!", "win###"]
     rows = [(i, invented(bad if i % 3 == 0 else good, 60, i), int(i % 3 != 0)) for i in range(240)]
