@@ -122,21 +122,22 @@ DIGIT_WORDS = (
 AT_WORDS = ("at", "arroba", "arobase")
 DOT_WORDS = ("dot", "punkt", "point", "punto")
 
-#: So many digit words in a row are read as a number.
+#: So many digit words, also with digits between them, are read as a number.
 LEAST_WORDS = 3
 
 _DIGIT_RUNS = [
     re.compile(
-        rf"\b(?:(?:plus|más)[ -]+)?(?:(?:{'|'.join(words)}|[0-9]+)(?:[ ,.-]{{1,3}}|\b))*?"
-        rf"(?:(?:{'|'.join(words)})(?:[ ,.-]{{1,3}}(?=\w)|\b)){{{LEAST_WORDS},}}"
-        rf"(?:(?:{'|'.join(words)}|[0-9]+)(?:[ ,.-]{{1,3}}(?=\w)|\b))*",
+        rf"\b(?:(?:plus|más)[ -]+)?(?:{'|'.join(words)}|[0-9]+)\b(?:[ ,.-]{{1,3}}(?:{'|'.join(words)}|[0-9]+)\b)*+",
         re.IGNORECASE,
     )
     for words in DIGIT_WORDS
 ]
-# Three digit words in a row, anywhere: starting with letters, the search skips other text quickly.
-_WORDS_IN_A_ROW = [
-    re.compile(rf"(?:{'|'.join(words)})(?:[ ,.-]{{1,3}}(?:{'|'.join(words)})){{{LEAST_WORDS - 1}}}") for words in DIGIT_WORDS
+# Three digit words with only digits between them: starting with letters, the search skips other text quickly.
+_NEAR_WORDS = [
+    re.compile(
+        rf"(?:{'|'.join(words)})(?:[ ,.-]{{1,3}}(?:[0-9]++[ ,.-]{{1,3}})*+(?:{'|'.join(words)})){{{LEAST_WORDS - 1}}}"
+    )
+    for words in DIGIT_WORDS
 ]
 _VALUE = {word: str(n) for words in DIGIT_WORDS for n, word in enumerate(words)}
 _TOKEN = re.compile(r"\w+|[ ,.-]+")
@@ -147,6 +148,19 @@ _BARE_AT = re.compile(
     rf"(?<=[A-Za-z0-9])\s{{1,3}}(?:{_AT})\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}\s{{1,3}}(?:{_DOT})\s{{1,3}}[A-Za-z0-9])", re.IGNORECASE
 )
 _BARE_DOT = rf"\s{{1,3}}(?:{_DOT})\s{{1,3}}"
+# "at" before a dotted host that is not itself the start of an address.
+_HOST_AT = re.compile(
+    rf"\s{{1,3}}(?:{_AT})\s{{1,3}}(?=(?:[A-Za-z0-9-]{{1,63}}\.){{1,5}}[A-Za-z]{{2,63}}\b)(?![A-Za-z0-9._%+-]{{1,320}}@)", re.IGNORECASE
+)
+_LAST_NAME = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*\Z")
+_MARKED_NAME = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9._])")
+# What announces an address, or spells a dot within its name.
+_ANNOUNCED = re.compile(
+    rf"(?:\b(?:e-?mail|mail|contact|reach|write to|kontakt|courriel|contacto|correo)(?:\s(?:to|an|à|a))?\s?:?|\w\s{{1,3}}(?:{_DOT}))\s{{1,3}}\Z",
+    re.IGNORECASE,
+)
+#: Words between a contact word and "at" that are no names, as in "contact us at example.com".
+NO_NAMES = frozenset("me us him her them it you now today here is mich uns nous moi nos form page address details".split())
 _ADDRESS = re.compile(
     rf"(?:[A-Za-z0-9_+-]{{1,64}}(?:{_BARE_DOT}|\.)){{0,4}}[A-Za-z0-9_%+-]{{1,64}}@[A-Za-z0-9-]{{1,63}}"
     rf"(?:(?:{_BARE_DOT}|\.)[A-Za-z0-9-]{{1,63}}){{1,5}}"
@@ -203,9 +217,9 @@ def undo_look_alikes(t: Traced) -> None:
 
 
 def spells_number(lower: str, language: int) -> bool:
-    """Whether enough digit words of the language follow each other in a lower-case text."""
+    """Whether enough digit words of the language follow each other, digits aside, in a lower-case text."""
     enough = sum(map(lower.count, DIGIT_WORDS[language])) >= LEAST_WORDS
-    return enough and bool(_WORDS_IN_A_ROW[language].search(lower))
+    return enough and bool(_NEAR_WORDS[language].search(lower))
 
 
 def undo_spelled_digits(t: Traced) -> None:
@@ -215,6 +229,8 @@ def undo_spelled_digits(t: Traced) -> None:
             continue
         edits = []
         for m in run.finditer(t.text):
+            if sum(word in DIGIT_WORDS[i] for word in _TOKEN.findall(m[0].lower())) < LEAST_WORDS:
+                continue
             for part in _TOKEN.finditer(t.text, *m.span()):
                 word = part.group().lower()
                 if word in ("plus", "más"):
@@ -228,9 +244,20 @@ def undo_spelled_digits(t: Traced) -> None:
             lower = t.text.lower()
 
 
+def names_mailbox(text: str, end: int) -> bool:
+    """Whether the word that ends at ``end`` is the name in an address: by its form, or by what stands before it."""
+    before = text[max(0, end - 100) : end]
+    if not (name := _LAST_NAME.search(before)):
+        return False
+    if _MARKED_NAME.match(name[0]):
+        return True
+    return name[0].lower() not in NO_NAMES and bool(_ANNOUNCED.search(before[: name.start()]))
+
+
 def undo_at_and_dot(t: Traced) -> None:
     t.rewrite([(m.start(), m.end(), "@" if m[1] else ".") for m in _BRACKETED.finditer(t.text)])
     t.rewrite([(m.start(), m.end(), "@") for m in _BARE_AT.finditer(t.text)])
+    t.rewrite([(m.start(), m.end(), "@") for m in _HOST_AT.finditer(t.text) if names_mailbox(t.text, m.start())])
     t.rewrite([(*d.span(), ".") for m in _ADDRESS.finditer(t.text) for d in _ONE_DOT.finditer(t.text, *m.span())])
 
 
@@ -263,6 +290,7 @@ def _may_hide(text: str) -> bool:
         any(w in lower for w in DOT_WORDS)
         or any(spells_number(lower, i) for i in range(len(DIGIT_WORDS)))
         or bool(_BRACKET.search(text))
+        or bool(_HOST_AT.search(text))
     )
 
 

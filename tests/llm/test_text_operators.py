@@ -186,7 +186,12 @@ DISGUISED = {
     "jаne@exаmple.com": "jаne@exаmple.com",
     "plus four nine one seven one five five five zero one nine nine, please": "plus four nine one seven one five five five zero one nine nine",
     "host 192[.]0[.]2[.]7 is down": "192[.]0[.]2[.]7",
+    "ask jane.doe at example.com today": "jane.doe at example.com",
+    "jane dot doe at example.com": "jane dot doe at example.com",
+    "E-mail: jane at mail.example.com.": "jane at mail.example.com",
+    "call +4 nine 1 seven 1 five 5 five 0 one 9 nine now": "+4 nine 1 seven 1 five 5 five 0 one 9 nine",
 }
+NOT_DISGUISED = ["look at example.com", "contact us at example.com", "since 2019 at example.com", "one 1, two 2 and three 3"]
 
 
 def plain_by_pattern(text):
@@ -221,6 +226,7 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
     for row in identifiers.find_identifiers(docs).collect():
         (span,) = [s for s in row.identifiers if s.disguised]
         assert row.text[span.start : span.end] == DISGUISED[row.text]
+    assert not any(identifiers.disguised_spans(text, []) for text in NOT_DISGUISED)
     masked = identifiers.mask_identifiers(spark.createDataFrame([("é a@b.co, +1 555 010 9999!",), ("at the dot",), (None,)], "text string"))
     assert [r.text for r in masked.collect()] == ["é [email], [phone]!", "at the dot", None]
     assert identifiers.mask_identifiers(odd_rows(spark)).count() == len(ODD_TEXTS) + 2
