@@ -48,7 +48,11 @@ def fitted_ccdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity power law fitted to each year's traffic on its own."""
-    visits = cleaned(spark, data_dir, ()).select(
+    return yearly_popularity_fits(cleaned(spark, data_dir, ()))
+
+
+def yearly_popularity_fits(flights: DataFrame) -> DataFrame:
+    visits = flights.select(
         "year", F.explode(F.array("origin", "dest")).alias("airport")
     )
     per_year = (
@@ -61,8 +65,12 @@ def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power-law and lognormal fits, and their test, for flights per directed route."""
+    return route_fits(cleaned(spark, data_dir, ()))
+
+
+def route_fits(flights: DataFrame) -> DataFrame:
     routes = cut_lineage(
-        aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
+        aggregates.three_letter(flights, "origin", "dest", distinct_ends=True)
         .groupBy("origin", "dest")
         .agg(F.count("*").alias("n"))
     )
@@ -82,6 +90,10 @@ def route_popularity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_tail_fit_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, a power law fitted to its positive arrival delays."""
-    positive = cleaned(spark, data_dir, ()).where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
+    return carrier_delay_fits(cleaned(spark, data_dir, ()))
+
+
+def carrier_delay_fits(flights: DataFrame) -> DataFrame:
+    positive = flights.where(F.col("arr_delay") > 0).select("carrier", "arr_delay")
     fits = dist.fit_power_law(positive, "arr_delay", by=["carrier"], sample_size_col="n_positive")
     return fits.select("carrier", "n_positive", "xmin", "alpha", "ks", "n_tail")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flightlens.functions import fields
 from flightlens.operators import aggregates, ranking, trips
 from flightlens.operators import distributions as dist
+from flightlens.plans import distributions, reports
 from flightlens.session import build_session, checkpoint_dir
 from flightlens.sources import feed
 from flightlens.sources.tables import KeyedTable, read_input
@@ -85,6 +86,12 @@ def _results(cleaned: DataFrame, requests: DataFrame) -> dict[str, tuple[DataFra
         "fit_power_law": (power.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
         "fit_lognormal": (logn.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
         "compare_distributions": (test.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
+        "airport_rank_by_year": (reports.yearly_ranks(cleaned), ["year", "airport"]),
+        "fit_power_law_by_year": (distributions.yearly_popularity_fits(cleaned), ["year"]),
+        "route_popularity_fit": (
+            distributions.route_fits(cleaned).withColumn("fit", F.lit("route_popularity")), ["fit"]
+        ),
+        "delay_tail_fit_by_carrier": (distributions.carrier_delay_fits(cleaned), ["carrier"]),
     }
 
 

@@ -187,7 +187,11 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly traffic rank of every airport and its move since the year before."""
-    visits = cleaned(spark, data_dir, ()).select("year", F.explode(F.array("origin", "dest")).alias("airport"))
+    return yearly_ranks(cleaned(spark, data_dir, ()))
+
+
+def yearly_ranks(flights: DataFrame) -> DataFrame:
+    visits = flights.select("year", F.explode(F.array("origin", "dest")).alias("airport"))
     per_year = (
         visits.where(fields.is_airport_code("airport"))
         .groupBy("year", "airport")

@@ -1,7 +1,7 @@
 """Jobs that write tables: cleaning, publishing, result text export and import."""
 
 from compare import assert_same_rows, duckdb_rows
-from flightlens.plans import flights, publish, results
+from flightlens.plans import distributions, flights, publish, reports, results
 from flightlens.plans.reference_sql import reference_sql
 from flightlens.sources.tables import KeyedTable
 
@@ -31,6 +31,15 @@ def test_publish_all_results_publishes_versions(spark, sf0001, tmp_path):
     first = {r.table: r for r in publish.publish_all_results(spark, sf0001, out).collect()}
     assert first["top_airports"].n_rows == flights.top_airports(spark, sf0001).count()
     assert first["best_flights"].n_rows == flights.best_flights(spark, sf0001).count()
+    for query, keys in (
+        (reports.airport_rank_by_year, ["year", "airport"]),
+        (distributions.fit_power_law_by_year, ["year"]),
+        (distributions.route_popularity_fit, ["fit"]),
+        (distributions.delay_tail_fit_by_carrier, ["carrier"]),
+    ):
+        expected = query(spark, sf0001)
+        published = KeyedTable(spark, f"{out}/{query.__name__}", keys).read()
+        assert_same_rows(published.select(expected.columns), expected.toPandas())
     again = {r.table: r for r in publish.publish_all_results(spark, sf0001, out).collect()}
     assert again["best_flights"].version == 2 and again["best_flights"].n_rows == first["best_flights"].n_rows
     stored = KeyedTable(spark, f"{out}/origin_carrier_departure_delay", ["origin", "carrier"]).read()
