@@ -6,6 +6,7 @@ Each function takes the session and the folder of the tables ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -23,6 +24,9 @@ from flightlens.llm import (
     near_vectors,
     neighbours,
     quality,
+    token_pairs,
+    toxicity,
+    vector_codes,
 )
 from flightlens.session import checkpoint_dir
 
@@ -140,3 +144,26 @@ def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.expr(listed.format("plain")).cast("binary"), 256).alias("base_sha256"),
         F.expr(listed.format("identifiers")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece BPE cut every document, side by side."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = token_pairs.read_tokenizers(spark, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return token_pairs.align_tokens(table(spark, data_dir, "documents"), pair)
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.withColumn("codebooks_sha256", F.lit(digest))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labels that are not held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
