@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm.byte_bpe import SPLIT_PATTERN
 from flightlens.session import cut_lineage
 
 #: Characters tokenised together; a longer text goes alone.
@@ -53,11 +54,16 @@ class TokenizerPair:
 
     @cached_property
     def a(self):
-        from tokenizers import Tokenizer
+        """The file's vocabulary in tiktoken, which merges by rank: here an id is its merge's rank."""
+        import tiktoken
 
-        found = Tokenizer.from_str(self.byte_level)
-        found.encode_special_tokens = True  # their strings in a text are ordinary text
-        return found
+        content = json.loads(self.byte_level)
+        vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+        merged = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in merges]
+        if content["normalizer"] or content["pre_tokenizer"]["type"] != "ByteLevel" or any(vocabulary[m] != 256 + i for i, m in enumerate(merged)):
+            raise ValueError("the file must hold a plain byte-level BPE whose ids follow the order of its merges")
+        ranks = {token: i for i, token in enumerate(self.a_bytes.to_pylist()) if token}
+        return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def b(self):
@@ -82,8 +88,8 @@ class TokenizerPair:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of both tokenizers, without special tokens; A reads the text behind a space, which B adds itself."""
-        for a, b in zip(self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False), self.b.encode(texts, num_threads=1)):
-            yield np.array(a.ids, np.int64), np.array(b, np.int64)
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            yield np.array(self.a.encode_ordinary(" " + text), np.int64), np.array(b, np.int64)
 
 
 @lru_cache(maxsize=1)
