@@ -93,4 +93,5 @@ QUESTIONS = {
     "arrival_delay_model": models.arrival_delay_model,
     "cancellation_model": models.cancellation_model,
     "publish_all_results": publish.publish_all_results,
+    "publication_changes": publish.publication_changes,
 }

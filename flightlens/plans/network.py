@@ -11,13 +11,13 @@ from flightlens.operators import aggregates, network
 from flightlens.plans.flights import cleaned
 
 
-def _network_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.three_letter(cleaned(spark, data_dir, ()), "origin", "dest", distinct_ends=True)
+def _between_airports(flights: DataFrame) -> DataFrame:
+    return aggregates.three_letter(flights, "origin", "dest", distinct_ends=True)
 
 
 def reachable_airports(spark: SparkSession, data_dir: str, max_legs: int = 4) -> DataFrame:
     """Airports reachable from every airport within four legs of the 2008 network."""
-    flights_2008 = _network_flights(spark, data_dir).where(
+    flights_2008 = _between_airports(cleaned(spark, data_dir, ())).where(
         F.col("flight_date").between(F.lit(dt.date(2008, 1, 1)), F.lit(dt.date(2008, 12, 31)))
     )
     return network.reachable_pairs(network.route_edges(flights_2008), max_legs)
@@ -25,4 +25,8 @@ def reachable_airports(spark: SparkSession, data_dir: str, max_legs: int = 4) ->
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of airports over routes weighted by their flight counts."""
-    return network.pagerank(network.route_edges(_network_flights(spark, data_dir)))
+    return flight_pagerank(cleaned(spark, data_dir, ()))
+
+
+def flight_pagerank(flights: DataFrame) -> DataFrame:
+    return network.pagerank(network.route_edges(_between_airports(flights)))

@@ -11,8 +11,10 @@ exposing a half-written table.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,79 +22,104 @@ from pyspark.sql import functions as F
 from flightlens.functions import fields
 from flightlens.operators import aggregates, ranking, trips
 from flightlens.operators import distributions as dist
-from flightlens.plans import distributions, reports
-from flightlens.session import build_session, checkpoint_dir
+from flightlens.operators.changes import count_changes
+from flightlens.plans import distributions, network, reports
+from flightlens.session import build_session, checkpoint_dir, cut_lineage
 from flightlens.sources import feed
 from flightlens.sources.tables import KeyedTable, read_input
 
+#: ``publication_changes`` first publishes what was loaded before this moment (UTC).
+FIRST_UNTIL = dt.datetime(2008, 7, 1)
 
-def _results(cleaned: DataFrame, requests: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every published result with its key columns."""
-    pop = aggregates.airport_popularity(cleaned)
-    carriers = aggregates.carrier_arrival_delay(cleaned)
-    origin_carrier = aggregates.origin_carrier_departure_delay(cleaned)
-    routes = aggregates.route_departure_delay(cleaned)
-    route_carrier = aggregates.route_carrier_arrival_delay(cleaned)
-    best = trips.best_flights(cleaned)
+
+class Publication:
+    """Publishes results as keyed tables under one folder, each replacing its former contents."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.tables: dict[str, KeyedTable] = {}
+
+    def put(self, name: str, rows: DataFrame, keys: list[str], partition_by: str | None = None) -> DataFrame:
+        """Publish ``rows`` and return them as read back, so that later results build on what is stored."""
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition_by)
+        table.upsert(rows, replace=True)
+        self.tables[name] = table
+        return table.read()
+
+    def put_single(self, name: str, rows: DataFrame, subject: str) -> DataFrame:
+        """Publish a result of at most one row, whose key is what it was fitted to."""
+        return self.put(name, rows.withColumn("fit", F.lit(subject)), ["fit"]).drop("fit")
+
+
+def publish_results(
+    spark: SparkSession,
+    records: DataFrame,
+    requests: DataFrame,
+    folder: str,
+    cleaned_name: str = "cleaned_flights",
+    places: int | None = 4,
+) -> dict[str, KeyedTable]:
+    """Publish the cleaned flights and every ranking, trip and fit result; returns the tables by name.
+
+    Each result is computed once and read back where others need it.  With
+    ``places``, the stored departure delays of routes and of carriers at an
+    origin are decimals rounded half up; rankings always use exact means.
+    """
+    out = Publication(spark, folder)
+    flights = out.put(cleaned_name, feed.clean_flights(records), ["record_id", "year"], partition_by="year")
+
+    def served(means: DataFrame) -> DataFrame:
+        return means if places is None else means.withColumn("avg_dep_delay", aggregates.round_half_up("avg_dep_delay", places))
+
+    pop = out.put("airport_popularity", aggregates.airport_popularity(flights), ["airport"])
     sample = pop.where(fields.is_airport_code("airport"))
-    power = dist.fit_power_law(sample, "n_flights")
-    logn = dist.fit_lognormal(sample, "n_flights", power_fit=power)
-    test = dist.compare_distributions(sample, "n_flights", power_fit=power, lognormal_fit=logn)
-    return {
-        "airport_popularity": (pop, ["airport"]),
-        "top_airports": (
-            ranking.top_k(sample, [F.col("n_flights").desc(), F.col("airport").asc()], 10).select(
-                "rank", "airport", "n_flights"
-            ),
-            ["rank"],
-        ),
-        "carrier_arrival_delay": (carriers, ["carrier"]),
-        "top_carriers_by_arrival_delay": (
-            ranking.top_k(carriers, ["avg_arr_delay", "carrier"], 10), ["rank"]
-        ),
-        "origin_carrier_departure_delay": (
-            origin_carrier.withColumn("avg_dep_delay", aggregates.round_half_up("avg_dep_delay", 4)),
-            ["origin", "carrier"],
-        ),
-        "carrier_depart_delay": (
-            origin_carrier.select(
-                F.col("origin").alias("airport"),
-                "carrier",
-                aggregates.round_half_up("avg_dep_delay", 4).alias("dep_delay"),
-            ),
-            ["airport", "carrier"],
-        ),
-        "top_carriers_by_origin": (
-            ranking.top_k_per_group(origin_carrier, ["origin"], ["avg_dep_delay", "carrier"], 10),
-            ["origin", "rank"],
-        ),
-        "route_departure_delay": (
-            routes.withColumn("avg_dep_delay", aggregates.round_half_up("avg_dep_delay", 4)),
-            ["origin", "dest"],
-        ),
-        "top_destinations_by_origin": (
-            ranking.top_k_per_group(routes, ["origin"], ["avg_dep_delay", "dest"], 10), ["origin", "rank"]
-        ),
-        "route_carrier_arrival_delay": (route_carrier, ["origin", "dest", "carrier"]),
-        "top_carriers_by_route": (
-            ranking.top_k_per_group(route_carrier, ["origin", "dest"], ["avg_arr_delay", "carrier"], 10),
-            ["origin", "dest", "rank"],
-        ),
-        "best_flights": (best, trips.BEST_KEY),
-        "fitted_ccdf": (dist.fitted_ccdf(sample, "n_flights"), ["x"]),
-        "empirical_ccdf": (dist.empirical_ccdf(sample, "n_flights"), ["x"]),
-        "two_leg_trips": (trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"]),
-        "plan_trips": (trips.plan_trips(best, requests), ["request_id"]),
-        "fit_power_law": (power.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
-        "fit_lognormal": (logn.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
-        "compare_distributions": (test.withColumn("fit", F.lit("airport_popularity")), ["fit"]),
-        "airport_rank_by_year": (reports.yearly_ranks(cleaned), ["year", "airport"]),
-        "fit_power_law_by_year": (distributions.yearly_popularity_fits(cleaned), ["year"]),
-        "route_popularity_fit": (
-            distributions.route_fits(cleaned).withColumn("fit", F.lit("route_popularity")), ["fit"]
-        ),
-        "delay_tail_fit_by_carrier": (distributions.carrier_delay_fits(cleaned), ["carrier"]),
-    }
+    busiest = ranking.top_k(sample, [F.col("n_flights").desc(), F.col("airport").asc()], 10)
+    out.put("top_airports", busiest.select("rank", "airport", "n_flights"), ["rank"])
+    out.put("airport_rank_by_year", reports.yearly_ranks(flights), ["year", "airport"])
+    out.put("airport_pagerank", network.flight_pagerank(flights), ["airport"])
+
+    carriers = out.put("carrier_arrival_delay", aggregates.carrier_arrival_delay(flights), ["carrier"])
+    out.put("top_carriers_by_arrival_delay", ranking.top_k(carriers, ["avg_arr_delay", "carrier"], 10), ["rank"])
+
+    origin_carrier = cut_lineage(aggregates.origin_carrier_departure_delay(flights))
+    out.put("origin_carrier_departure_delay", served(origin_carrier), ["origin", "carrier"])
+    top = ranking.top_k_per_group(origin_carrier, ["origin"], ["avg_dep_delay", "carrier"], 10)
+    out.put("top_carriers_by_origin", top, ["origin", "rank"])
+    if places is not None:
+        serving = served(origin_carrier).select(F.col("origin").alias("airport"), "carrier", F.col("avg_dep_delay").alias("dep_delay"))
+        out.put("carrier_depart_delay", serving, ["airport", "carrier"])
+
+    routes = cut_lineage(aggregates.route_departure_delay(flights))
+    out.put("route_departure_delay", served(routes), ["origin", "dest"])
+    top = ranking.top_k_per_group(routes, ["origin"], ["avg_dep_delay", "dest"], 10)
+    out.put("top_destinations_by_origin", top, ["origin", "rank"])
+
+    route_carrier = aggregates.route_carrier_arrival_delay(flights)
+    route_carrier = out.put("route_carrier_arrival_delay", route_carrier, ["origin", "dest", "carrier"])
+    top = ranking.top_k_per_group(route_carrier, ["origin", "dest"], ["avg_arr_delay", "carrier"], 10)
+    out.put("top_carriers_by_route", top, ["origin", "dest", "rank"])
+
+    best = out.put("best_flights", trips.best_flights(flights), trips.BEST_KEY)
+    out.put("two_leg_trips", trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"])
+    out.put("plan_trips", trips.plan_trips(best, requests), ["request_id"])
+
+    out.put("empirical_ccdf", dist.empirical_ccdf(sample, "n_flights"), ["x"])
+    power = out.put_single("fit_power_law", dist.fit_power_law(sample, "n_flights"), "airport_popularity")
+    lognormal = dist.fit_lognormal(sample, "n_flights", power_fit=power)
+    lognormal = out.put_single("fit_lognormal", lognormal, "airport_popularity")
+    fits = {"power_fit": power, "lognormal_fit": lognormal}
+    out.put_single("compare_distributions", dist.compare_distributions(sample, "n_flights", **fits), "airport_popularity")
+    out.put("fitted_ccdf", dist.fitted_ccdf(sample, "n_flights", **fits), ["x"])
+    out.put("fit_power_law_by_year", distributions.yearly_popularity_fits(flights), ["year"])
+    out.put_single("route_popularity_fit", distributions.route_fits(flights), "route_popularity")
+    out.put("delay_tail_fit_by_carrier", distributions.carrier_delay_fits(flights), ["carrier"])
+    return out.tables
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A folder of its own for one run's tables, under the session's shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"published-{uuid.uuid4().hex[:8]}")
 
 
 def publish_all_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,25 +131,40 @@ def publish_all_results(spark: SparkSession, data_dir: str, out_dir: str | None
     Without ``out_dir`` the tables go to a new folder under the session's
     shared checkpoint folder.
     """
-    if out_dir is None:
-        out_dir = os.path.join(checkpoint_dir(spark), f"published-{uuid.uuid4().hex[:8]}")
     records = read_input(spark, data_dir, "flight_records")
-    cleaned_table = KeyedTable(spark, f"{out_dir}/cleaned_flights", ["record_id", "year"], partition_by="year")
-    cleaned_table.upsert(feed.clean_flights(records), replace=True)
-    cleaned = cleaned_table.read()
     requests = read_input(spark, data_dir, "trip_requests")
-    summary = []
-    for name, (df, keys) in _results(cleaned, requests).items():
-        table = KeyedTable(spark, f"{out_dir}/{name}", keys)
-        version = table.upsert(df, replace=True)
-        n = table.read(version).count()
-        summary.append((name, ",".join(keys), version, n, f"{out_dir}/{name}"))
-    summary.append(
-        ("cleaned_flights", "record_id", cleaned_table.latest_version(), cleaned.count(), f"{out_dir}/cleaned_flights")
-    )
+    tables = publish_results(spark, records, requests, out_dir or new_folder(spark))
+    summary = [
+        (name, ",".join(table.keys), table.latest_version(), table.read().count(), table.path)
+        for name, table in tables.items()
+    ]
     return spark.createDataFrame(summary, "table string, key string, version int, n_rows long, path string")
 
 
+def publication_changes(
+    spark: SparkSession, data_dir: str, first_until: dt.datetime = FIRST_UNTIL, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the results of the earlier loads, then those of all loads, and count what changed in each table.
+
+    The first publication knows the records loaded before ``first_until``
+    (UTC); the trip requests are the same both times.  Columns: table_name;
+    n_rows after the second publication; n_added, n_removed and n_changed keys.
+    """
+    folder = out_dir or new_folder(spark)
+    records = read_input(spark, data_dir, "flight_records")
+    requests = read_input(spark, data_dir, "trip_requests")
+    until = F.timestamp_seconds(F.lit(int(first_until.replace(tzinfo=dt.timezone.utc).timestamp())))
+    versions = []
+    for loaded in (records.where(F.col("loaded_at") < until), records):
+        tables = publish_results(spark, loaded, requests, folder, "clean_flight_records", places=None)
+        versions.append({name: table.latest_version() for name, table in tables.items()})
+    changes = [
+        count_changes(table.read(versions[0][name]), table.read(versions[1][name]), table.keys).withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, changes).select("table_name", "n_rows", "n_added", "n_removed", "n_changed")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder holding flight_records.parquet and trip_requests.parquet")

@@ -136,7 +136,10 @@ class KeyedTable:
         if replace:
             current = None
 
-        if self.partition_by is not None:
+        if replace:
+            # Nothing stored stays, so the partitions are those that get written.
+            touched_names = []
+        elif self.partition_by is not None:
             touched_df = rows.select(self.partition_by)
             if delete_keys is not None:
                 touched_df = touched_df.unionByName(delete_keys.select(self.partition_by))
