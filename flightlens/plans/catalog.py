@@ -92,6 +92,7 @@ QUESTIONS = {
     "approx_route_heavy_hitters": sketches.approx_route_heavy_hitters,
     "arrival_delay_model": models.arrival_delay_model,
     "cancellation_model": models.cancellation_model,
+    "predict_best_flights": models.predict_best_flights,
     "publish_all_results": publish.publish_all_results,
     "publication_changes": publish.publication_changes,
 }

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import models
+from flightlens.operators import choices, models
 from flightlens.plans.flights import cleaned, records
 from flightlens.session import cut_lineage
 
@@ -43,3 +43,10 @@ def cancellation_model(spark: SparkSession, data_dir: str, model_path: str | Non
     if model_path is not None:
         models.save_model(model, model_path)
     return models.predict_cancellation(model, test)
+
+
+def predict_best_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight of each route, half-day and date from July 2008 on that should arrive with the least delay."""
+    flights = cut_lineage(cleaned(spark, data_dir, ("crs_dep_time",)))
+    day = F.col("flight_date")
+    return choices.choose_flights(flights.where(day < F.lit(SPLIT_DATE)), flights.where(day >= F.lit(SPLIT_DATE)))
