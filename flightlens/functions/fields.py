@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ also matches before a final line break.
 # A delay is numeric when its trimmed text is an optional minus, digits and an
 # optional fraction such as "-5.00".
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Scheduled and actual clock times arrive as 1 to 4 digits, "HHmm" once padded.
-CLOCK_DIGITS_PATTERN = r"^[0-9]{1,4}$"
+CLOCK_DIGITS_PATTERN = r"^[0-9]{1,4}\z"
 # First-leg dates of trip requests are written day first.
-DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AIRPORT_LETTERS_PATTERN = r"^[A-Z]{3}$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AIRPORT_LETTERS_PATTERN = r"^[A-Z]{3}\z"
 
 
 def _col(c: Column | str) -> Column:

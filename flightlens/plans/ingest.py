@@ -7,15 +7,17 @@ The jobs take any DataFrame of that layout, such as the output of
 
 from __future__ import annotations
 
+import argparse
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
-from flightlens.operators import aggregates, ranking
-from flightlens.session import checkpoint_dir
-from flightlens.sources import csv_members
+from flightlens.operators import aggregates, ranking, trips
+from flightlens.session import build_session, checkpoint_dir
+from flightlens.sources import archives, csv_members
 from flightlens.sources.result_text import write_result_text
 from flightlens.sources.tables import KeyedTable, read_input
 
@@ -121,3 +123,70 @@ def run_top_airports_from_csv(spark: SparkSession, lines: DataFrame, out_dir: st
     ranked = rank_csv_airports(cleaned, k)
     write_result_text(ranked, ["airport"], ["n_flights"], f"{out_dir}/top_airports")
     return ranked
+
+
+#: Per result kind: its key and its value columns, as they are written to text files.
+RESULT_FIELDS = {
+    "airport_counts": (["airport"], ["n_flights"]),
+    "carrier_arrival": (["carrier"], ["avg_arr_delay"]),
+    "origin_carrier_departure": (["origin", "carrier"], ["avg_dep_delay"]),
+    "route_departure": (["origin", "dest"], ["avg_dep_delay"]),
+    "route_carrier_arrival": (["origin", "dest", "carrier"], ["avg_arr_delay"]),
+    "best_legs": (trips.BEST_KEY, ["carrier", "flight_num", "departure_time", "arr_delay"]),
+}
+RESULT_COLUMNS = ["origin", "dest", "carrier", "am_pm", "flight_date", "flight_num", "departure_time"]
+
+
+def six_results(flights: DataFrame) -> dict[str, DataFrame]:
+    """The published results by kind, over flights that may repeat."""
+    return {
+        "airport_counts": aggregates.airport_popularity(flights),
+        "carrier_arrival": aggregates.carrier_arrival_delay(flights),
+        "origin_carrier_departure": aggregates.origin_carrier_departure_delay(flights),
+        "route_departure": aggregates.route_departure_delay(flights),
+        "route_carrier_arrival": aggregates.route_carrier_arrival_delay(flights),
+        "best_legs": trips.best_flights(flights.where(F.col("flight_date").isNotNull())),
+    }
+
+
+def run_archives_to_results(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """From a folder of zip archives to all published results.
+
+    Writes under ``out_dir``: ``csv``, the archives' CSV members as plain
+    files; ``flights``, the cleaned flights with a folder per year;
+    ``tables/<kind>``, each result; and ``text/<kind>``, the same as
+    key-tab-value text in key order.  Returns all results in one table: kind,
+    the key and description columns (null where a kind lacks them) and
+    value.
+    """
+    archives.extract_csv_members(archives.read_archive_lines(spark, archive_dir), f"{out_dir}/csv")
+    kept = csv_members.ingest_monthly_csv(archives.read_extracted_members(spark, f"{out_dir}/csv"))
+    cleaned = kept.select(*csv_members.INGESTED_COLUMNS).withColumn("crs_dep_time", fields.pad_clock("crs_dep_time"))
+    cleaned.write.partitionBy("year").parquet(f"{out_dir}/flights")
+    results = six_results(spark.read.parquet(f"{out_dir}/flights"))
+
+    def in_common_columns(kind: str, rows: DataFrame) -> DataFrame:
+        value = RESULT_FIELDS[kind][1][-1]
+        rows = rows.withColumnRenamed("airport", "origin") if kind == "airport_counts" else rows
+        types = {"flight_date": "date"}
+        held = [F.col(c) if c in rows.columns else F.lit(None).cast(types.get(c, "string")).alias(c) for c in RESULT_COLUMNS]
+        return rows.select(F.lit(kind).alias("kind"), *held, F.col(value).cast("double").alias("value"))
+
+    for kind, rows in results.items():
+        rows.write.parquet(f"{out_dir}/tables/{kind}")
+        results[kind] = spark.read.parquet(f"{out_dir}/tables/{kind}")
+        write_result_text(results[kind], *RESULT_FIELDS[kind], f"{out_dir}/text/{kind}")
+    return reduce(DataFrame.unionByName, [in_common_columns(*item) for item in results.items()])
+
+
+def main(argv=None) -> None:
+    parser = argparse.ArgumentParser(description="From zip archives of monthly on-time files to all published results.")
+    parser.add_argument("archive_dir", help="folder holding the zip archives")
+    parser.add_argument("out_dir", help="new folder for the extracted files, flights and results")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    run_archives_to_results(build_session(args.master), args.archive_dir, args.out_dir).groupBy("kind").count().show()
+
+
+if __name__ == "__main__":
+    main()

@@ -98,7 +98,7 @@ def classify_lines(lines: DataFrame, field_names: dict[str, str] = FIELD_NAMES)
     unquoted), header (unquoted header names), n_columns.
     """
     csv = lines.where(F.col("member").endswith(".csv")).withColumn(
-        "text", F.regexp_replace("line", "\r$", "")
+        "text", F.regexp_replace("line", r"\r\z", "")
     )
     header = _unquote_all(split_fields(F.col("text")))
     # Field positions are found once per member, on the header row.

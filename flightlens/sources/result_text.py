@@ -30,8 +30,8 @@ from flightlens.functions import fields
 from flightlens.operators.ranking import dense_positions
 
 # A decimal number as written in result files, exponent allowed.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[0-9]+\z"
 KINDS = [
     "airport_counts",
     "carrier_arrival",

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
+from flightlens.sources.csv_members import classify_lines
+from flightlens.sources.result_text import DECIMAL_PATTERN
 
 
 def _one(spark, value, expr, schema="v string"):
@@ -51,3 +53,13 @@ def test_codes_and_sentences(spark):
                                 "n string, t string, a double")
     got = row.select(fields.describe_leg("o", "d", "c", "n", "t", "a").alias("s")).collect()[0].s
     assert got == "AAA - BBB : QQ (1) 10 at 07:00, delay: -5.00"
+
+
+def test_text_ends_where_the_pattern_ends(spark):
+    # Made-up values that end in a line break or carriage return.
+    rows = spark.createDataFrame([("12\n", "1.5\r"), ("12", "1.5")], "clock string, value string")
+    found = rows.select(fields.pad_clock("clock"), F.col("value").rlike(DECIMAL_PATTERN)).collect()
+    assert [tuple(r) for r in found] == [(None, False), ("0012", True)]
+    lines = [("z", "m.csv", 1, "a,b\r"), ("z", "m.csv", 2, "1,2\r\r")]
+    texts = classify_lines(spark.createDataFrame(lines, "archive string, member string, line_no int, line string"))
+    assert {r.text for r in texts.collect()} == {"a,b", "1,2\r"}

@@ -2,6 +2,8 @@
 
 import zipfile
 
+from pyspark.sql import functions as F
+
 from flightlens.plans import ingest
 from flightlens.sources import archives, csv_members
 from flightlens.sources.tables import KeyedTable
@@ -55,6 +57,51 @@ def test_archive_lines_round_trip(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == lines.count()
 
 
+def test_each_member_is_read_by_a_task_of_its_own(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "many.zip", "w") as zf:
+        for i in range(6):
+            zf.writestr(f"m{i}.csv", "".join(f"{i},{n}\n" for n in range(30_000)) + "no line break at the end")
+    lines = archives.read_archive_lines(spark, str(tmp_path))
+    tasks = lines.withColumn("task", F.spark_partition_id()).groupBy("member").agg(F.collect_set("task").alias("p"), F.count("*").alias("n"), F.max("line_no").alias("last"))
+    found = tasks.collect()
+    assert all(len(r.p) == 1 and r.n == r["last"] == 30_001 for r in found)
+    assert len({r.p[0] for r in found}) == 6
+
+
+def test_a_large_file_is_split_and_its_lines_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "2008").mkdir()
+    texts = [f"{i}," + "x" * (i % 97) + "\r" * (i % 2) for i in range(1, 60_001)]
+    texts[500] = texts[59_000] = ""
+    for name in ("big file", "b"):
+        (tmp_path / "2008" / f"{name}_2008_1.csv").write_text("\n".join(texts) + "\n", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        lines = archives.read_raw_csv(spark, str(tmp_path), [2008])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    stored = [p for p in lines.inputFiles() if p.endswith(".parquet")]
+    assert len(stored) > 10
+    found = lines.where("member = 'big file_2008_1.csv'").orderBy("line_no").select("line_no", "line").collect()
+    assert [tuple(r) for r in found] == list(enumerate(texts, 1))
+    assert lines.count() == 120_000
+
+
+def test_from_archives_to_results(spark, tmp_path):
+    """The job's files: extracted members, flights by year, and text in key order."""
+    root = _write_archives(tmp_path / "ontime")
+    found = ingest.run_archives_to_results(spark, str(root), str(tmp_path / "out"))
+    direct = csv_members.ingest_monthly_csv(archives.read_archive_lines(spark, str(root)))
+    counts = {r.origin: r.value for r in found.where("kind = 'airport_counts'").collect()}
+    assert sum(counts.values()) == 2 * direct.count()
+    assert {r[0] for r in found.select("kind").distinct().collect()} == set(ingest.RESULT_FIELDS)
+    written = spark.read.text(f"{tmp_path}/out/text/airport_counts").collect()
+    assert [r.value for r in written] == [f"{k}\t{int(v)}" for k, v in sorted(counts.items())]
+    years = {r.year for r in spark.read.parquet(f"{tmp_path}/out/flights").select("year").distinct().collect()}
+    assert years == {r.year for r in direct.select("year").distinct().collect()}
+    extracted = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(f"{tmp_path}/out/csv")
+    assert extracted.count() == len(MEMBER_A) + len(MEMBER_B)
+
+
 def test_parsing_rules_on_invented_members(spark, tmp_path):
     root = _write_archives(tmp_path / "ontime")
     lines = archives.read_archive_lines(spark, str(root), root=str(root))
