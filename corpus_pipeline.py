@@ -22,9 +22,20 @@ def with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand few whole texts at a time to Python workers, as a text can be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that no language's centroids are near, texts without letters included; fill in missing languages."""
-    found = language.identify(docs, language.fit(docs), out="_language").where("not _language.rejected")
+    """Drop texts that no language's centroids are near, texts without letters included; fill in missing languages.
+
+    A text far from all centroids stays when the nearest ones confirm its recorded language.
+    """
+    small_batches(spark)
+    found = language.identify(docs, language.fit(docs), out="_language")
+    confirmed = F.col("lang").eqNullSafe(F.col("_language.lang")) & (F.col("_language.score") > 0)
+    found = found.where(~F.col("_language.rejected") | confirmed)
     return found.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
 
 
@@ -40,12 +51,19 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that the sources reach their target weights."""
+    """Repeat and leave out documents so that the sources reach their target weights.
+
+    Null and empty texts have no words, so the mix never takes them.
+    """
     return with_lengths(mixing.mix(docs)).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to the text again."""
+    """Token ids of every text, and whether they decode to the text again.
+
+    Null and empty texts have no ids.
+    """
+    small_batches(spark)
     vocabulary = byte_bpe.read_ranks(spark, rank_file())
     encoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
     whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
