@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators.common import attach_row
+from flightlens.session import cut_lineage
 
 
 def delay_like_for_like(flights: DataFrame) -> DataFrame:
@@ -68,3 +69,49 @@ def route_service_periods(flights: DataFrame) -> DataFrame:
         F.col("gap_months").cast("int").alias("gap_months"),
         (first_day("last") == F.col("latest")).alias("ongoing"),
     )
+
+
+#: Groups whose delays a carrier's delay on a route is drawn to, from the widest to its own.
+EXPECTATION_GROUPS = [["carrier"], ["origin"], ["dest"], ["origin", "dest", "carrier"]]
+
+
+def expected_delays(flights: DataFrame) -> DataFrame:
+    """The arrival delay to expect of each carrier on each route, and its rank there.
+
+    Empirical Bayes: starting from the overall mean, each group in turn moves
+    the expectation by its flights' mean distance from it, drawn to zero.  How
+    far depends on the group's number of flights and on how much such groups
+    differ beyond chance, which is estimated from all of them.  A carrier with
+    a few lucky flights thus stays near what its airports and its other routes
+    suggest.
+    """
+    route = ["origin", "dest", "carrier"]
+    cells = cut_lineage(
+        flights.groupBy(*route).agg(
+            F.count("*").alias("n"), F.avg("arr_delay").alias("mean"), F.var_pop("arr_delay").alias("spread")
+        )
+    )
+    whole = cells.agg(
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
+        F.try_divide(F.sum(F.col("n") * F.col("spread")), F.sum(F.col("n") - 1)).alias("noise"),
+    ).first()
+    # Without a carrier that flew a route twice, chance and differences can't be told apart.
+    noise = whole["noise"] if whole["noise"] is not None else float("inf")
+    rows = cells.withColumn("expected", F.lit(whole["mean"]).cast("double"))
+    for group in EXPECTATION_GROUPS:
+        gap = F.sum(F.col("n") * (F.col("mean") - F.col("expected")))
+        gaps = cut_lineage(rows.groupBy(*group).agg(F.sum("n").alias("group_n"), gap.alias("gap")))
+        total = gaps.agg(F.sum(F.col("gap") ** 2 / F.col("group_n")).alias("squares"), F.count("*").alias("k"), F.sum("group_n").alias("n")).first()
+        differ = (total.squares - total.k * noise) / total.n if total.k else 0.0
+        if differ <= 0:
+            continue
+        move = gaps.select(*group, (F.col("gap") / (F.col("group_n") + F.lit(noise / differ))).alias("move"))
+        rows = rows.join(move, group).withColumn("expected", F.col("expected") + F.col("move")).drop("move")
+    order = Window.partitionBy("origin", "dest").orderBy("expected", "carrier")
+    return rows.select(
+        *route,
+        F.col("n").alias("n_flights"),
+        F.col("mean").alias("avg_arr_delay"),
+        F.col("expected").alias("expected_arr_delay"),
+        F.row_number().over(order).cast("int").alias("rank"),
+    )

@@ -80,6 +80,7 @@ QUESTIONS = {
     "hub_delay_propagation": operations.hub_delay_propagation,
     "missed_connections": operations.missed_connections,
     "carrier_delay_like_for_like": operations.carrier_delay_like_for_like,
+    "reliable_carriers_by_route": operations.reliable_carriers_by_route,
     "route_service_periods": operations.route_service_periods,
     "flight_version_history": operations.flight_version_history,
     "reconcile_earlier_results": results.reconcile_earlier_results,

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.operators import carriers, connections
 from flightlens.plans.flights import cleaned, records
+from flightlens.plans.models import SPLIT_DATE
 from flightlens.session import checkpoint_dir
 from flightlens.sources import feed
 
@@ -27,6 +29,11 @@ def carrier_delay_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame
     return carriers.delay_like_for_like(cleaned(spark, data_dir, ()))
 
 
+def reliable_carriers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's carriers by the arrival delay to expect, from the flights before July 2008."""
+    return carriers.expected_delays(cleaned(spark, data_dir, ()).where(F.col("flight_date") < F.lit(SPLIT_DATE)))
+
+
 def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each carrier started, paused and ended service on each route."""
     return carriers.route_service_periods(cleaned(spark, data_dir, ()))
