@@ -73,17 +73,6 @@ def round_half_up(c, scale: int = 4):
     return F.round(F.col(c).cast("decimal(28,12)"), scale).cast(f"decimal(12,{scale})")
 
 
-def row_counts(df: DataFrame, predicates: dict) -> DataFrame:
-    """Rows before and after each predicate, in one pass.
-
-    ``predicates`` maps an output column name to a boolean Column.
-    """
-    return df.agg(
-        F.count("*").alias("n_rows"),
-        *[F.count_if(p).alias(name) for name, p in predicates.items()],
-    )
-
-
 def three_letter(flights: DataFrame, *cols: str, distinct_ends: bool = False) -> DataFrame:
     """Flights whose given code columns are each exactly three characters."""
     cond = F.lit(True)

@@ -221,6 +221,21 @@ def lookup_best_flight(best: DataFrame, origin: str, dest: str, flight_date, am_
     )
 
 
+def store_best_flights(best: DataFrame, path: str, rows_per_file: int = 5_000_000, block_bytes: int = 8 << 20) -> None:
+    """Write best flights so that a lookup by key opens few row groups.
+
+    Rows are sorted by key over all files, and row groups are small: their
+    least and greatest origin and destination rule most of them out.  Bloom
+    filters on destination and date rule out row groups of a busy origin that
+    span many keys.
+    """
+    writer = best.repartitionByRange(*BEST_KEY).sortWithinPartitions(*BEST_KEY).write
+    writer = writer.option("maxRecordsPerFile", rows_per_file)
+    for column in ("dest", "flight_date"):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+    writer.option("parquet.block.size", block_bytes).parquet(path)
+
+
 def unanswered_trip_requests(best: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid requests without a trip, with which leg is missing."""
     ok = parse_trip_requests(requests).where(F.col("status") == "ok")

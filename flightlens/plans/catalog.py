@@ -44,6 +44,7 @@ QUESTIONS = {
     "fit_power_law": distributions.fit_power_law,
     "fit_lognormal": distributions.fit_lognormal,
     "compare_distributions": distributions.compare_distributions,
+    "power_law_goodness_of_fit": distributions.power_law_goodness_of_fit,
     "fitted_ccdf": distributions.fitted_ccdf,
     "fit_power_law_by_year": distributions.fit_power_law_by_year,
     "route_popularity_fit": distributions.route_popularity_fit,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flightlens.functions import fields
 from flightlens.operators import aggregates
 from flightlens.operators import distributions as dist
+from flightlens.operators.goodness import power_law_goodness
 from flightlens.plans.flights import cleaned
 from flightlens.session import cut_lineage
 
@@ -46,6 +47,11 @@ def fitted_ccdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.fitted_ccdf(popularity_sample(spark, data_dir), "n_flights")
 
 
+def power_law_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether airport popularity can plausibly come from its fitted power law."""
+    return power_law_goodness(popularity_sample(spark, data_dir), "n_flights")
+
+
 def fit_power_law_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity power law fitted to each year's traffic on its own."""
     return yearly_popularity_fits(cleaned(spark, data_dir, ()))

@@ -125,13 +125,16 @@ def lookup_best_flight(
     dest: str | None = None,
     flight_date: str | dt.date | None = None,
     am_pm: str | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
     """The best flight of one route, date and half-day.
 
+    ``stored`` names a table written by ``trips.store_best_flights``, which
+    answers at once; otherwise the best flights are computed from the feed.
     Without a key, looks up the first morning leg (by destination, then
     date) out of the busiest airport.
     """
-    best = best_flights(spark, data_dir)
+    best = spark.read.parquet(stored) if stored else best_flights(spark, data_dir)
     if origin is None:
         hub = _busiest_airport(spark, data_dir)
         first = (

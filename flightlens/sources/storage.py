@@ -18,11 +18,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it is missing."""
     fs, p = _fs_and_path(spark, path)

@@ -222,13 +222,3 @@ class KeyedTable:
 
 def _marker_key(marker):
     return (0, marker) if isinstance(marker, int) else (1, str(marker))
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> None:
-    """Write a result table to a new folder (fails rather than overwrite)."""
-    writer = df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
