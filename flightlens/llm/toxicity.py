@@ -30,8 +30,8 @@ SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 WIDTH = 8
 
-#: Texts of the training sample that must hold an n-gram before it has a say.
-TEXTS = 5
+#: Share of the training texts, two at least, that must hold an n-gram before it has a say.
+SHARE = 1 / 400
 
 #: Characters in half a passage; a passage is two neighbouring halves.
 HALF = 32
@@ -145,7 +145,7 @@ class Trainer:
     #: A passage has hundreds of n-grams; their mean is stretched to a length near 1, which suits ``rate``.
     scale = 30.0
 
-    def __init__(self, known: np.ndarray, rate: float = 2.0, drag: float = 0.9, decay: float = 1e-3, seed: int = 7):
+    def __init__(self, known: np.ndarray, rate: float = 0.5, drag: float = 0.9, decay: float = 1e-3, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.known = known
         self.vectors = rng.normal(0, 0.01, (BUCKETS, WIDTH)) * known[:, None]
@@ -185,7 +185,7 @@ def fit_texts(texts: list[str], labels: np.ndarray, turns: int = 5) -> ToxicityM
     # At first no passage is known to be worse than the others, so the whole text teaches.
     bags = [np.unique(ngrams(code_points(t))[0]) for t in texts]
     seen = sum(np.bincount(b, minlength=BUCKETS) for b in bags)
-    trainer = Trainer(seen >= TEXTS)
+    trainer = Trainer(seen >= max(2, SHARE * len(texts)))
     trainer.steps(bags, labels, importance, 10)
     del bags
     for _ in range(turns):
