@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def test_mix_of_odd_and_no_rows(spark):
 
 def test_license_notices_with_changes_and_spans(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-    full = licenses.NOTICES["MIT"][1].replace("without restriction", "with no restriction")
+    full = licenses.license_templates()["MIT"][-1].rstrip("\n.").replace("without restriction", "with no restriction")
     texts = ["Où? Released under the MIT License. End", f"x {full} y", mit, "released under a pine tree", *ODD_TEXTS]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     short, long, cut, none, *odd = [r.notices for r in licenses.find_notices(docs).collect()]
@@ -142,6 +143,37 @@ def test_license_notices_with_changes_and_spans(spark):
     assert not cut and not none and not any(odd)
 
 
+def test_every_license_is_told_from_its_siblings(spark):
+    templates = licenses.license_templates()
+    rng = random.Random(5)
+    cases = [(name, text) for name, texts in templates.items() for text in texts]
+    # Whole texts with one word in twenty replaced, as a made-up damaged copy.
+    damaged = [(n, " ".join(w if rng.random() > 0.05 else "zzz" for w in t.split())) for n, t in cases if len(t) > 1000]
+    cases += damaged
+    affero = templates["GPL-3.0"][-1].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    # The whole text of this sibling is unknown, but it ends with its own notice.
+    cases += [("AGPL-3.0", affero), (None, "Released under the BSD License."), (None, "Released under the Pine License.")]
+    docs = spark.createDataFrame([(i, f"Où ça? {text} fin") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [n.license for n in r.notices] for r in licenses.find_notices(docs).collect()}
+    assert found == {i: [name] if name else [] for i, (name, _) in enumerate(cases)}
+
+
+def test_banded_alignment_equals_a_full_one():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        template, words = (rng.integers(1, 6, n).astype(np.uint64) for n in rng.integers(1, 25, 2))
+        best = np.zeros((len(template) + 1, len(words) + 1), int)
+        for i, w in enumerate(template):
+            for j, v in enumerate(words):
+                best[i + 1, j + 1] = best[i, j] + 1 if w == v else max(best[i, j + 1], best[i + 1, j])
+        matched, first, last = licenses.align(template, words, 0, 30)
+        assert matched == best[-1, -1]
+        if matched:
+            # The span alone gives the same match, and neither end can be left out.
+            spans = [licenses.align(template, words[a : b + 1], -a, 60)[0] for a, b in ((first, last), (first + 1, last), (first, last - 1))]
+            assert spans[0] == matched and max(spans[1:]) < matched
+
+
 def shingle_set(text):
     words = re.findall(r"[a-z0-9]+", text.lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
