@@ -40,6 +40,7 @@ QUESTIONS = {
     "parse_trip_requests": flights.parse_trip_requests,
     "unanswered_trip_requests": flights.unanswered_trip_requests,
     "hub_connection_counts": flights.hub_connection_counts,
+    "earliest_arrivals": flights.earliest_arrivals,
     "empirical_ccdf": distributions.empirical_ccdf,
     "fit_power_law": distributions.fit_power_law,
     "fit_lognormal": distributions.fit_lognormal,

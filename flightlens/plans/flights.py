@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
-from flightlens.operators import aggregates, ranking, trips
+from flightlens.operators import aggregates, journeys, ranking, trips
 from flightlens.sources import feed
 from flightlens.sources.tables import read_input
 
@@ -123,6 +123,13 @@ def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.hub_connection_counts(best_flights(spark, data_dir))
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leg of a requested trip, the earliest scheduled arrival with any number of flights."""
+    return journeys.requested_arrivals(
+        cleaned(spark, data_dir, ("crs_dep_time", "crs_arr_time")), read_input(spark, data_dir, "trip_requests")
+    )
+
+
 def run_clean_feed(spark: SparkSession, data_dir: str, out_path: str) -> dict:
     """Write the cleaned flights partitioned by year and report the cleaning counts.
 
