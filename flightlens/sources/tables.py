@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,6 +113,7 @@ class KeyedTable:
         batch: str | int | None = None,
         replace: bool = False,
         writer: str | None = None,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
@@ -123,6 +124,11 @@ class KeyedTable:
         loads are batched.  ``delete_keys`` removes keys (after the merge).  With
         ``replace`` the new version holds the incoming rows alone.
 
+        ``merge`` decides otherwise: given the stored rows of the partitions
+        touched and the incoming rows, both in the columns of ``rows``, it
+        returns the rows that these partitions hold from now on.  The first
+        incoming rows of a table are stored as they are.
+
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
         beyond it, nothing is written: replaying a batch after a restart adds
@@ -154,7 +160,10 @@ class KeyedTable:
         else:
             stored = None
 
-        merged = self._merge(stored, rows, order_by)
+        if merge is not None:
+            merged = rows if stored is None else merge(stored, rows).select(*rows.columns)
+        else:
+            merged = self._merge(stored, rows, order_by)
         if delete_keys is not None:
             merged = merged.join(delete_keys.select(*self.keys).distinct(), self.keys, "left_anti")
 

@@ -1,12 +1,12 @@
 """Keep results current while the flight feed streams in.
 
 The feed carries corrections: a later version of a flight replaces the
-earlier one, which can add, remove or change a cleaned flight.  One stateful
-operator, :func:`flight_changes`, holds the current version of every flight
-(keyed by the flight, in Spark's checkpointed state store) and turns each
-arriving row into *change rows*: ``op = -1`` for the cleaned row that stops
-counting and ``op = +1`` for the one that starts.  Exact repeats and
-versions older than the stored one produce nothing, however late they come.
+earlier one, which can add, remove or change a cleaned flight.
+:func:`flight_changes` holds the current version of every flight in a keyed
+table inside the stream's checkpoint folder and turns each micro-batch into
+*change rows*: ``op = -1`` for the cleaned row that stops counting and
+``op = +1`` for the one that starts.  Exact repeats and versions older than the
+stored one produce nothing, however late they come.
 
 Sinks apply the changes inside ``foreachBatch`` to keyed tables
 (:class:`flightlens.sources.tables.KeyedTable`):
@@ -20,90 +20,95 @@ Sinks apply the changes inside ``foreachBatch`` to keyed tables
 A stream with a new checkpoint has no versions yet and reads the feed from its
 start, so its first batch replaces what an earlier stream left in the tables.
 
-State grows with the number of flights because a correction may arrive at
-any time; use the RocksDB state store provider for large feeds.
+The table of versions grows with the number of flights because a correction may
+arrive at any time; a micro-batch rewrites only the months its rows fall in.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flightlens.functions import fields
 from flightlens.operators import trips
-from flightlens.sources.feed import FLIGHT_KEY, RECORD_COLUMNS
+from flightlens.sources.feed import FLIGHT_KEY, RECORD_COLUMNS, current_versions
 from flightlens.sources.tables import KeyedTable
 from flightlens.streaming.identity import stream_id
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("op", T.IntegerType()),
-        T.StructField("record_id", T.LongType()),
-        T.StructField("flight_date", T.DateType()),
-        T.StructField("carrier", T.StringType()),
-        T.StructField("flight_num", T.StringType()),
-        T.StructField("origin", T.StringType()),
-        T.StructField("dest", T.StringType()),
-        T.StructField("crs_dep_time", T.StringType()),
-        T.StructField("dep_delay", T.DoubleType()),
-        T.StructField("arr_delay", T.DoubleType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("loaded_us", T.LongType()),
-        T.StructField("record_id", T.LongType()),
-        T.StructField("kept", T.BooleanType()),
-        T.StructField("crs_dep_time", T.StringType()),
-        T.StructField("dep_delay", T.DoubleType()),
-        T.StructField("arr_delay", T.DoubleType()),
-    ]
-)
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _apply_versions(key, batches, state):
-    """Keep the latest version of one flight and emit what changed."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.sort_values(["loaded_us", "record_id"]).iloc[-1]
-    new = (int(best.loaded_us), int(best.record_id))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= new:
-        return
-    flight_date, carrier, flight_num, origin, dest = key
-    rows = []
-    if old is not None and old[2]:
-        rows.append((-1, old[1], flight_date, carrier, flight_num, origin, dest, old[3], _none(old[4]), _none(old[5])))
-    kept = _none(best.arr_delay) is not None
-    if kept:
-        rows.append(
-            (1, new[1], flight_date, carrier, flight_num, origin, dest,
-             _none(best.crs_dep_time), _none(best.dep_delay), _none(best.arr_delay))
-        )
-    state.update((new[0], new[1], kept, _none(best.crs_dep_time), _none(best.dep_delay), _none(best.arr_delay)))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
+#: What a version of a flight holds besides the flight's key, led by the order of versions.
+VERSION_FIELDS = ["loaded_at", "record_id", "crs_dep_time", "dep_delay", "arr_delay"]
 
 
-def flight_changes(stream: DataFrame) -> DataFrame:
-    """Change rows of the cleaned flights from a stream of feed rows."""
-    typed = stream.select(
-        *FLIGHT_KEY,
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        "record_id",
-        fields.pad_clock("crs_dep_time").alias("crs_dep_time"),
-        fields.parse_number("dep_delay").alias("dep_delay"),
-        fields.parse_number("arr_delay").alias("arr_delay"),
+def flight_month() -> Column:
+    return (F.year("flight_date") * 100 + F.month("flight_date")).cast("int")
+
+
+def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The latest version of every stored or arrived flight, beside the one it replaces.
+
+    Stored flights for which nothing newer arrived stay as they are.
+    """
+    columns = arrived.columns
+    none = F.lit(None)
+    both = stored.select(*FLIGHT_KEY, "flight_month", F.struct("latest", "replaced", "changed_in").alias("old"), none.alias("new")).unionByName(
+        arrived.select(*FLIGHT_KEY, "flight_month", none.alias("old"), F.struct("latest", "replaced", "changed_in").alias("new"))
     )
-    return typed.groupBy(*FLIGHT_KEY).applyInPandasWithState(
-        _apply_versions, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    sides = both.groupBy(*FLIGHT_KEY, "flight_month").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    newer = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new.latest") > F.col("old.latest")))
+    return sides.select(
+        *FLIGHT_KEY,
+        "flight_month",
+        F.when(newer, F.col("new.latest")).otherwise(F.col("old.latest")).alias("latest"),
+        F.when(newer, F.col("old.latest")).otherwise(F.col("old.replaced")).alias("replaced"),
+        F.when(newer, F.col("new.changed_in")).otherwise(F.col("old.changed_in")).alias("changed_in"),
+    ).select(*columns)
+
+
+def flight_changes(records: DataFrame, versions_path: str, batch_id: int) -> DataFrame:
+    """Change rows of the cleaned flights from one micro-batch of feed rows.
+
+    The batch is reduced to one version per flight and merged into the table of
+    current versions, in the months it touches.  Every flight there remembers
+    the batch that last changed it and the version this replaced, so a batch
+    replayed after a restart yields the same changes again.
+    """
+    table = KeyedTable(records.sparkSession, versions_path, FLIGHT_KEY, partition_by="flight_month")
+    if not table.holds_batch(batch_id):
+        latest = F.struct(*VERSION_FIELDS)
+        arrived = current_versions(records, VERSION_FIELDS).select(
+            *FLIGHT_KEY,
+            flight_month().alias("flight_month"),
+            latest.alias("latest"),
+            F.when(F.lit(False), latest).alias("replaced"),
+            F.lit(batch_id).cast("long").alias("changed_in"),
+        )
+        arrived = arrived.persist()
+        try:
+            table.upsert(arrived, batch=batch_id, merge=_newer_versions)
+        finally:
+            arrived.unpersist()
+    ops = F.array(
+        F.struct(F.lit(-1).alias("op"), F.col("replaced").alias("v")), F.struct(F.lit(1).alias("op"), F.col("latest").alias("v"))
     )
+    changed = table.read().where(F.col("changed_in") == batch_id).select(*FLIGHT_KEY, F.inline(ops))
+    return changed.select(
+        "op",
+        F.col("v.record_id").alias("record_id"),
+        *FLIGHT_KEY,
+        fields.pad_clock("v.crs_dep_time").alias("crs_dep_time"),
+        fields.parse_number("v.dep_delay").alias("dep_delay"),
+        fields.parse_number("v.arr_delay").alias("arr_delay"),
+    ).where(F.col("arr_delay").isNotNull())
+
+
+def _start(stream: DataFrame, sink, checkpoint: str, trigger: dict | None):
+    """Run ``sink`` on the changes of each micro-batch; the current versions are kept beside the stream's progress."""
+
+    def apply(records: DataFrame, batch_id: int) -> None:
+        sink(flight_changes(records, f"{checkpoint.rstrip('/')}/flight_versions", batch_id), batch_id)
+
+    w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 # -- sinks ------------------------------------------------------------------------
@@ -131,7 +136,7 @@ def daily_delay_sink(table_path: str):
         table = KeyedTable(spark, table_path, ["carrier", "flight_date"], partition_by="flight_month")
         deltas = changes.groupBy("carrier", "flight_date").agg(
             F.sum("op").alias("dn"), F.sum(F.col("op") * F.col("arr_delay")).alias("ds")
-        ).withColumn("flight_month", (F.year("flight_date") * 100 + F.month("flight_date")).cast("int"))
+        ).withColumn("flight_month", flight_month())
         _add_and_publish(
             table,
             deltas,
@@ -200,7 +205,7 @@ def best_flights_sink(current_path: str, best_path: str):
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        month = (F.year("flight_date") * 100 + F.month("flight_date")).cast("int")
+        month = flight_month()
         writer = stream_id(changes)
         changes = changes.withColumn("flight_month", month).persist()
         try:
@@ -251,26 +256,17 @@ def read_best_flights(spark, best_path: str) -> DataFrame:
 
 def start_popularity_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
     """Start the airport popularity stream; returns the StreamingQuery."""
-    w = flight_changes(stream).writeStream.foreachBatch(popularity_sink(table_path)).option(
-        "checkpointLocation", checkpoint
-    )
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(stream, popularity_sink(table_path), checkpoint, trigger)
 
 
 def start_daily_delay_stream(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    w = flight_changes(stream).writeStream.foreachBatch(daily_delay_sink(table_path)).option(
-        "checkpointLocation", checkpoint
-    )
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(stream, daily_delay_sink(table_path), checkpoint, trigger)
 
 
 def start_best_flights_stream(
     stream: DataFrame, current_path: str, best_path: str, checkpoint: str, trigger: dict | None = None
 ):
-    w = flight_changes(stream).writeStream.foreachBatch(best_flights_sink(current_path, best_path)).option(
-        "checkpointLocation", checkpoint
-    )
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(stream, best_flights_sink(current_path, best_path), checkpoint, trigger)
 
 
 def start_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):

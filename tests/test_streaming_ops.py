@@ -113,3 +113,28 @@ def test_a_new_checkpoint_rebuilds_an_existing_table(spark, tmp_path):
         counts = KeyedTable(spark, table, ["airport"])
         assert {r.airport: r.n_flights for r in counts.read().collect()} == {"AAA": 2, "BBB": 1, "CCC": 1}
     assert len(counts.versions()) == 4
+
+
+def test_changes_of_a_replayed_batch_are_the_same_and_touch_only_their_months(spark, tmp_path):
+    t, january, march = dt.datetime, dt.date(2008, 1, 5), dt.date(2008, 3, 5)
+    loads = [
+        [_row(1, t(2008, 3, 6), january, "1", "AAA", "BBB", "700", "1.00", "2.00"),
+         _row(2, t(2008, 3, 6), march, "2", "AAA", "CCC", "0800", "1.00", "3.00")],
+        # A correction, the version before it arriving too late, and a repeat.
+        [_row(4, t(2008, 3, 9), march, "2", "AAA", "CCC", "0800", "1.00", "5.00"),
+         _row(3, t(2008, 3, 8), march, "2", "AAA", "CCC", "0800", "1.00", "4.00"),
+         _row(2, t(2008, 3, 6), march, "2", "AAA", "CCC", "0800", "1.00", "3.00")],
+    ]
+    versions = str(tmp_path / "versions")
+    table = KeyedTable(spark, versions, ["record_id"], partition_by="flight_month")
+
+    def changes(batch_id):
+        rows = feed_stream.flight_changes(spark.createDataFrame(loads[batch_id], SCHEMA), versions, batch_id)
+        return sorted((r.op, r.record_id, r.crs_dep_time, r.arr_delay) for r in rows.collect())
+
+    assert changes(0) == [(1, 1, "0700", 2.0), (1, 2, "0800", 3.0)]
+    first = table.manifest()["partitions"]
+    for _ in range(2):
+        assert changes(1) == [(-1, 2, "0800", 3.0), (1, 4, "0800", 5.0)]
+    second = table.manifest()["partitions"]
+    assert first["200801"] == second["200801"] and first["200803"] != second["200803"] and len(table.versions()) == 2
