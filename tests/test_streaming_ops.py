@@ -138,3 +138,24 @@ def test_changes_of_a_replayed_batch_are_the_same_and_touch_only_their_months(sp
         assert changes(1) == [(-1, 2, "0800", 3.0), (1, 4, "0800", 5.0)]
     second = table.manifest()["partitions"]
     assert first["200801"] == second["200801"] and first["200803"] != second["200803"] and len(table.versions()) == 2
+
+
+def test_a_correction_changes_and_removes_best_flights(spark, tmp_path):
+    d, t = dt.date(2008, 1, 5), dt.datetime
+    feed, best = str(tmp_path / "feed"), str(tmp_path / "best")
+    _write_files(
+        spark,
+        feed,
+        [
+            [_row(1, t(2008, 1, 6), d, "1", "AAA", "BBB", "0700", "1.00", "2.00"),
+             _row(2, t(2008, 1, 6), d, "2", "AAA", "BBB", "0800", "1.00", "3.00"),
+             _row(3, t(2008, 1, 6), d, "3", "AAA", "CCC", "0800", "1.00", "3.00")],
+            [_row(4, t(2008, 1, 7), d, "1", "AAA", "BBB", "0700", "1.00", "9.00"),
+             _row(5, t(2008, 1, 7), d, "3", "AAA", "CCC", "0800", "1.00", "NA")],
+        ],
+    )
+    query = feed_stream.start_best_flights_stream(_stream(spark, feed), str(tmp_path / "current"), best, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    # The versions are merged as tables; no row waits in an operator's memory.
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    assert [(r.dest, r.flight_num, r.arr_delay) for r in feed_stream.read_best_flights(spark, best).collect()] == [("BBB", "2", 3.0)]
