@@ -159,3 +159,21 @@ def test_a_correction_changes_and_removes_best_flights(spark, tmp_path):
     # The versions are merged as tables; no row waits in an operator's memory.
     assert all(not p["stateOperators"] for p in query.recentProgress)
     assert [(r.dest, r.flight_num, r.arr_delay) for r in feed_stream.read_best_flights(spark, best).collect()] == [("BBB", "2", 3.0)]
+
+
+def test_a_late_row_revises_the_delay_of_its_own_day(spark, tmp_path):
+    d, t = dt.date(2008, 1, 5), dt.datetime
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "daily")
+    _write_files(
+        spark,
+        feed,
+        [
+            [_row(1, t(2008, 1, 6), d, "1", "AAA", "BBB", "0700", "1.00", "2.00")],
+            [_row(2, t(2008, 9, 7), d, "2", "AAA", "BBB", "0700", "1.00", "6.00"),
+             _row(3, t(2008, 9, 7), d, "1", "AAA", "BBB", "0700", "1.00", "4.00")],
+        ],
+    )
+    query = feed_stream.start_daily_delay_stream(_stream(spark, feed), table, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    assert [(r.flight_date, r.n_flights, r.avg_arr_delay) for r in feed_stream.read_daily_delay(spark, table).collect()] == [(d, 2, 5.0)]
