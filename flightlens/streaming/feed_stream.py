@@ -26,6 +26,8 @@ arrive at any time; a micro-batch rewrites only the months its rows fall in.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -269,14 +271,34 @@ def start_best_flights_stream(
     return _start(stream, best_flights_sink(current_path, best_path), checkpoint, trigger)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark):
+    """Streams started inside keep their state in RocksDB, on the executors' disks instead of in their heaps."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def start_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Pass each record_id on once, however late a repeat arrives, into Parquet files.
 
     The file sink and the checkpoint give exactly-once output across restarts.
+    The ids seen grow with the feed, so they are kept on disk.
     """
     deduped = stream.dropDuplicates(["record_id"]).select(*RECORD_COLUMNS)
     w = deduped.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return w.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(stream.sparkSession):
+        return w.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def hourly_delay_windows(stream: DataFrame, lateness: str = "30 days") -> DataFrame:

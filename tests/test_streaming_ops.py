@@ -177,3 +177,16 @@ def test_a_late_row_revises_the_delay_of_its_own_day(spark, tmp_path):
     query.awaitTermination()
     assert all(not p["stateOperators"] for p in query.recentProgress)
     assert [(r.flight_date, r.n_flights, r.avg_arr_delay) for r in feed_stream.read_daily_delay(spark, table).collect()] == [(d, 2, 5.0)]
+
+
+def test_seen_record_ids_are_kept_on_disk(spark, tmp_path):
+    d, t = dt.date(2008, 1, 5), dt.datetime
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "records")
+    row = _row(1, t(2008, 1, 6), d, "1", "AAA", "BBB", "0700", "1.00", "2.00")
+    _write_files(spark, feed, [[row], [row]])
+    before = spark.conf.get(feed_stream.STATE_STORE, None)
+    query = feed_stream.start_dedupe_stream(_stream(spark, feed), out, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert any("rocksdb" in name.lower() for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(feed_stream.STATE_STORE, None) == before
+    assert [r.record_id for r in spark.read.parquet(out).collect()] == [1]
