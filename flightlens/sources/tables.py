@@ -114,6 +114,7 @@ class KeyedTable:
         replace: bool = False,
         writer: str | None = None,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        partitions: Sequence[int | None] | None = None,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
@@ -126,8 +127,10 @@ class KeyedTable:
 
         ``merge`` decides otherwise: given the stored rows of the partitions
         touched and the incoming rows, both in the columns of ``rows``, it
-        returns the rows that these partitions hold from now on.  The first
-        incoming rows of a table are stored as they are.
+        returns the rows that these partitions hold from now on.  For a table
+        without stored rows it gets none.  ``partitions`` names the partitions
+        touched, if they are known or may lose all their rows; otherwise they
+        are those of ``rows`` and ``delete_keys``.
 
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
@@ -145,6 +148,8 @@ class KeyedTable:
         if replace:
             # Nothing stored stays, so the partitions are those that get written.
             touched_names = []
+        elif self.partition_by is not None and partitions is not None:
+            touched_names = [_partition_name(p) for p in partitions]
         elif self.partition_by is not None:
             touched_df = rows.select(self.partition_by)
             if delete_keys is not None:
@@ -161,7 +166,8 @@ class KeyedTable:
             stored = None
 
         if merge is not None:
-            merged = rows if stored is None else merge(stored, rows).select(*rows.columns)
+            stored = rows.where(F.lit(False)) if stored is None else stored
+            merged = merge(stored, rows).select(*rows.columns)
         else:
             merged = self._merge(stored, rows, order_by)
         if delete_keys is not None:
@@ -171,8 +177,11 @@ class KeyedTable:
         data_rel = f"data/v={version:08d}-{uuid.uuid4().hex[:12]}"
         data_abs = f"{self.path}/{data_rel}"
         if self.partition_by is not None:
+            # The rows of a partition meet before they are written.  Otherwise every
+            # task writes a small file into every partition.
             (
                 merged.withColumn(_PART, F.col(self.partition_by))
+                .hint("rebalance", _PART)
                 .sortWithinPartitions(_PART)
                 .write.partitionBy(_PART)
                 .parquet(data_abs)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions import fields
 from flightlens.operators import trips
-from flightlens.sources.feed import FLIGHT_KEY, RECORD_COLUMNS, current_versions
+from flightlens.sources.feed import FLIGHT_KEY, RECORD_COLUMNS
 from flightlens.sources.tables import KeyedTable
 from flightlens.streaming.identity import stream_id
 
@@ -48,7 +48,7 @@ def flight_month() -> Column:
 def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The latest version of every stored or arrived flight, beside the one it replaces.
 
-    Stored flights for which nothing newer arrived stay as they are.
+    Stored flights for which nothing newer arrived stay as they are.  A flight may arrive in several versions.
     """
     columns = arrived.columns
     none = F.lit(None)
@@ -69,26 +69,22 @@ def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def flight_changes(records: DataFrame, versions_path: str, batch_id: int) -> DataFrame:
     """Change rows of the cleaned flights from one micro-batch of feed rows.
 
-    The batch is reduced to one version per flight and merged into the table of
-    current versions, in the months it touches.  Every flight there remembers
+    The batch is merged into the table of current versions, in the months it
+    touches, by one aggregation over both.  Every flight there remembers
     the batch that last changed it and the version this replaced, so a batch
     replayed after a restart yields the same changes again.
     """
     table = KeyedTable(records.sparkSession, versions_path, FLIGHT_KEY, partition_by="flight_month")
     if not table.holds_batch(batch_id):
         latest = F.struct(*VERSION_FIELDS)
-        arrived = current_versions(records, VERSION_FIELDS).select(
+        arrived = records.select(
             *FLIGHT_KEY,
             flight_month().alias("flight_month"),
             latest.alias("latest"),
             F.when(F.lit(False), latest).alias("replaced"),
             F.lit(batch_id).cast("long").alias("changed_in"),
         )
-        arrived = arrived.persist()
-        try:
-            table.upsert(arrived, batch=batch_id, merge=_newer_versions)
-        finally:
-            arrived.unpersist()
+        table.upsert(arrived, batch=batch_id, merge=_newer_versions)
     ops = F.array(
         F.struct(F.lit(-1).alias("op"), F.col("replaced").alias("v")), F.struct(F.lit(1).alias("op"), F.col("latest").alias("v"))
     )
@@ -120,12 +116,9 @@ def popularity_sink(table_path: str):
     """foreachBatch function adding airport count changes to a keyed table."""
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        table = KeyedTable(spark, table_path, ["airport"])
-        deltas = changes.select("op", F.explode(F.array("origin", "dest")).alias("airport")).groupBy(
-            "airport"
-        ).agg(F.sum("op").alias("delta"))
-        _add_and_publish(table, deltas, ["airport"], {"n_flights": "delta"}, batch_id, "n_flights", stream_id(changes))
+        table = KeyedTable(changes.sparkSession, table_path, ["airport"])
+        airports = changes.select("op", F.explode(F.array("origin", "dest")).alias("airport"))
+        _add_and_publish(table, airports.groupBy("airport").agg(F.sum("op").alias("n_flights")), batch_id, stream_id(changes))
 
     return apply
 
@@ -134,60 +127,29 @@ def daily_delay_sink(table_path: str):
     """foreachBatch function adding per-(carrier, day) arrival delay changes."""
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        table = KeyedTable(spark, table_path, ["carrier", "flight_date"], partition_by="flight_month")
-        deltas = changes.groupBy("carrier", "flight_date").agg(
-            F.sum("op").alias("dn"), F.sum(F.col("op") * F.col("arr_delay")).alias("ds")
-        ).withColumn("flight_month", flight_month())
-        _add_and_publish(
-            table,
-            deltas,
-            ["carrier", "flight_date", "flight_month"],
-            {"n_flights": "dn", "sum_arr_delay": "ds"},
-            batch_id,
-            "n_flights",
-            stream_id(changes),
+        table = KeyedTable(changes.sparkSession, table_path, ["carrier", "flight_date"], partition_by="flight_month")
+        deltas = changes.groupBy("carrier", "flight_date", flight_month().alias("flight_month")).agg(
+            F.sum("op").alias("n_flights"), F.sum(F.col("op") * F.col("arr_delay")).alias("sum_arr_delay")
         )
+        _add_and_publish(table, deltas, batch_id, stream_id(changes))
 
     return apply
 
 
-def _add_and_publish(table, deltas, keys, sums, batch_id, count_col, writer) -> None:
-    """Add delta columns to the stored values of their keys and publish a version.
+def _add_and_publish(table: KeyedTable, deltas: DataFrame, batch_id: int, writer: str | None) -> None:
+    """Add ``n_flights`` and the sums beside it to the stored values of their keys and publish a version.
 
     Only the stored partitions the deltas touch are read.  Keys whose count
     falls to zero are deleted.  A batch already recorded is skipped.
     """
-    if table.holds_batch(batch_id, writer):
-        return
-    afresh = table.latest_version() is None or table.written_by_other(writer)
-    deltas = deltas.persist()
-    if not afresh:
-        parts = None
-        if table.partition_by is not None:
-            parts = [r[0] for r in deltas.select(table.partition_by).distinct().collect()]
-        stored = table.read(partitions=parts)
-        merged = deltas.join(stored.select(*keys, *sums), keys, "left")
-    else:
-        merged = deltas
-        for c in sums:
-            merged = merged.withColumn(c, F.lit(0).cast("double" if c != count_col else "long"))
-    updated = merged.select(
-        *keys,
-        *[(F.coalesce(F.col(c), F.lit(0)) + F.col(d)).alias(c) for c, d in sums.items()],
-    ).withColumn(count_col, F.col(count_col).cast("long"))
-    updated = updated.persist()
-    try:
-        table.upsert(
-            updated.where(F.col(count_col) > 0),
-            delete_keys=updated.where(F.col(count_col) <= 0),
-            batch=batch_id,
-            replace=afresh,
-            writer=writer,
-        )
-    finally:
-        updated.unpersist()
-        deltas.unpersist()
+    sums = [c for c in deltas.columns if c == "n_flights" or c.startswith("sum_")]
+    keys = [c for c in deltas.columns if c not in sums]
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        total = stored.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        return total.where(F.col("n_flights") > 0)
+
+    table.upsert(deltas, batch=batch_id, replace=table.written_by_other(writer), writer=writer, merge=add)
 
 
 def read_daily_delay(spark, table_path: str) -> DataFrame:

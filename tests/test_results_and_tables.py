@@ -111,3 +111,9 @@ def test_failed_upsert_leaves_the_published_version(spark, tmp_path):
     t.upsert(spark.createDataFrame([("c", 3.0)], "k string, x double"))
     assert t.latest_version() == 2
     assert {r.k: r.x for r in t.read().collect()} == {"a": 1.0, "c": 3.0}
+
+
+def test_rows_of_a_partition_are_written_together(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], partition_by="part")
+    table.upsert(spark.range(0, 4000, 1, 16).selectExpr("id", "cast(id % 5 as int) as part"))
+    assert len(table.read().inputFiles()) == 5 and table.read().count() == 4000
