@@ -163,53 +163,45 @@ def best_flights_sink(current_path: str, best_path: str):
     """foreachBatch function keeping current cleaned flights and their best flights.
 
     The batch's changes replace or delete flights in the current-flight
-    table; then every (origin, dest, half-day, date) key the batch touched
-    is recomputed from that table, limited to the months touched.
+    table; then the best flights of the months touched are recomputed from
+    that table.  Both tables rewrite these months and nothing else.
     """
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        month = flight_month()
         writer = stream_id(changes)
-        changes = changes.withColumn("flight_month", month).persist()
-        try:
-            current = KeyedTable(spark, current_path, FLIGHT_KEY, partition_by="flight_month")
-            added = changes.where(F.col("op") == 1).drop("op")
-            removed = changes.where(F.col("op") == -1).select(*FLIGHT_KEY, "flight_month").join(
-                added.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti"
-            )
-            current.upsert(added, delete_keys=removed, replace=current.written_by_other(writer), writer=writer)
-            touched = (
-                trips.best_flights(changes.select(*added.columns))
-                .select(*trips.BEST_KEY)
-                .distinct()
-                .withColumn("flight_month", month)
-                .persist()
-            )
-            months = [r.flight_month for r in touched.select("flight_month").distinct().collect()]
-            # Only the touched routes and days are re-aggregated.
-            flights_now = current.read(partitions=months).join(
-                touched.select("origin", "dest", "flight_date").distinct(),
-                ["origin", "dest", "flight_date"],
-                "left_semi",
-            )
-            best_now = trips.best_flights(flights_now).join(touched.select(*trips.BEST_KEY), trips.BEST_KEY, "left_semi")
-            best = KeyedTable(spark, best_path, trips.BEST_KEY, partition_by="flight_month")
-            gone = touched.join(best_now.select(*trips.BEST_KEY), trips.BEST_KEY, "left_anti")
-            best.upsert(
-                best_now.withColumn("flight_month", month),
-                delete_keys=gone,
-                batch=batch_id,
-                replace=best.written_by_other(writer),
-                writer=writer,
-            )
-            touched.unpersist()
-        finally:
-            changes.unpersist()
+        changes = changes.withColumn("flight_month", flight_month())
+        months = [r.flight_month for r in changes.select("flight_month").distinct().collect()]
+        current = KeyedTable(spark, current_path, FLIGHT_KEY, partition_by="flight_month")
+        current.upsert(
+            changes.where(F.col("op") == 1).drop("op"),
+            replace=current.written_by_other(writer),
+            writer=writer,
+            merge=lambda stored, _: _flights_after(stored, changes),
+            partitions=months,
+        )
+        best = KeyedTable(spark, best_path, trips.BEST_KEY, partition_by="flight_month")
+        best.upsert(
+            trips.best_flights(current.read(partitions=months)).withColumn("flight_month", flight_month()),
+            batch=batch_id,
+            replace=best.written_by_other(writer),
+            writer=writer,
+            merge=lambda _, recomputed: recomputed,
+            partitions=months,
+        )
 
     return apply
 
 
+def _flights_after(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored flights once ``changes`` apply: a new row wins over the removal of the old one, and both over the old row."""
+    key = [*FLIGHT_KEY, "flight_month"]
+    rest = [c for c in stored.columns if c not in key]
+    rows = stored.withColumn("op", F.lit(None).cast("int")).unionByName(changes)
+    last = rows.groupBy(*key).agg(F.max(F.struct("op", *rest)).alias("last"))
+    return last.where(F.coalesce("last.op", F.lit(1)) == 1).select(*key, *[F.col(f"last.{c}").alias(c) for c in rest])
+
+
 def read_best_flights(spark, best_path: str) -> DataFrame:
     t = KeyedTable(spark, best_path, trips.BEST_KEY, partition_by="flight_month")
     return t.read().drop("flight_month")

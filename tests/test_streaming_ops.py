@@ -190,3 +190,27 @@ def test_seen_record_ids_are_kept_on_disk(spark, tmp_path):
     assert any("rocksdb" in name.lower() for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.get(feed_stream.STATE_STORE, None) == before
     assert [r.record_id for r in spark.read.parquet(out).collect()] == [1]
+
+
+def test_a_month_of_the_best_flights_is_written_as_one_file_and_may_become_empty(spark, tmp_path):
+    t, january, march = dt.datetime, dt.date(2008, 1, 5), dt.date(2008, 3, 5)
+    routes = [f"A{a}{b}" for a in "BCDEFGH" for b in "BCDEFGH"]
+    feed, current, best = (str(tmp_path / name) for name in ("feed", "current", "best"))
+    first = [_row(i, t(2008, 4, 1), january, str(i), "AAA", dest, "0700", "1.00", "2.00") for i, dest in enumerate(routes)]
+    _write_files(
+        spark,
+        feed,
+        [first + [_row(100, t(2008, 4, 1), march, "7", "AAA", "BBB", "0700", "1.00", "2.00")],
+         [_row(101, t(2008, 4, 2), march, "7", "AAA", "BBB", "0700", "1.00", "NA")]],
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        feed_stream.start_best_flights_stream(_stream(spark, feed), current, best, str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set(coalesce, before)
+    for path in (current, best):
+        table = KeyedTable(spark, path, [], partition_by="flight_month")
+        assert list(table.manifest()["partitions"]) == ["200801"]
+        assert len(table.read().inputFiles()) == 1 and table.read().count() == len(routes)
