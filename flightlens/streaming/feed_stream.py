@@ -285,6 +285,8 @@ def hourly_delay_windows(stream: DataFrame, lateness: str = "30 days") -> DataFr
 
 
 def start_hourly_windows(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "30 days", trigger=None):
+    """Write each window once it closes.  The open windows of all origins are kept on disk."""
     w = hourly_delay_windows(stream, lateness).writeStream.format("parquet").option("path", out_path)
     w = w.option("checkpointLocation", checkpoint).outputMode("append")
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(stream.sparkSession):
+        return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -92,7 +92,9 @@ def test_watermark_drops_rows_for_closed_windows(spark, tmp_path):
         ],
     )
     out = str(tmp_path / "windows")
-    feed_stream.start_hourly_windows(_stream(spark, feed), out, str(tmp_path / "ckpt"), "30 days").awaitTermination()
+    query = feed_stream.start_hourly_windows(_stream(spark, feed), out, str(tmp_path / "ckpt"), "30 days")
+    query.awaitTermination()
+    assert any("rocksdb" in name.lower() for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     rows = spark.read.parquet(out).orderBy("window_start").collect()
     first = rows[0]
     assert (first.origin, first.window_start, first.n_flights, first.avg_dep_delay) == (
