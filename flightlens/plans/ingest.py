@@ -74,18 +74,20 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
     partitioned by year, with the first 55 raw fields) and ``quarantine``
     (malformed lines and rows without an arrival delay).  Both are upserts
     by line key, so re-running after a stop, or feeding a member twice,
-    neither loses nor repeats a line.  Returns the counts of lines read
+    neither loses nor repeats a line.  Members that are new are added to the
+    tables without rewriting the others.  Returns the counts of lines read
     (``.csv`` members), malformed lines, rows dropped for a missing arrival
     delay and rows kept.
     """
     # A member delivered twice in one batch brings each line twice.
-    classified = csv_members.classify_lines(lines.dropDuplicates(LINE_KEY)).persist()
+    classified = csv_members.classify_lines(lines.dropDuplicates(LINE_KEY)).drop("text", "header").persist()
     try:
         parsed = csv_members.parse_flights(classified)
         kept = parsed.where(F.col("arr_delay").isNotNull()).select(
             *csv_members.INGESTED_COLUMNS, "raw_fields"
         )
-        KeyedTable(spark, f"{out_dir}/flights", LINE_KEY, partition_by="year").upsert(kept, batch=batch, writer=writer)
+        once = {"batch": batch, "writer": writer, "arrives_by": csv_members.MEMBER_KEY}
+        KeyedTable(spark, f"{out_dir}/flights", LINE_KEY, partition_by="year").upsert(kept, **once)
         bad = classified.where(F.col("kind") == "malformed").select(
             *LINE_KEY, F.lit("malformed").alias("reason"), "line"
         ).unionByName(
@@ -93,7 +95,7 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, batch=No
                 *LINE_KEY, F.lit("missing_arrival_delay").alias("reason"), "line"
             )
         )
-        KeyedTable(spark, f"{out_dir}/quarantine", LINE_KEY).upsert(bad, batch=batch, writer=writer)
+        KeyedTable(spark, f"{out_dir}/quarantine", LINE_KEY).upsert(bad, **once)
         counts = (
             csv_members.count_lines(classified)
             .agg(

@@ -2,8 +2,9 @@
 
 A keyed table is a folder of immutable Parquet data folders plus a manifest
 per version (``_versions/<n>.json``).  A manifest names, for every partition
-value, the data folder holding that partition's current rows.  An upsert
-rewrites only the partitions its batch touches and then publishes a new
+value, the data folders holding that partition's current rows.  An upsert
+rewrites only the partitions its batch touches, or adds a folder to them if it
+replaces no row, and then publishes a new
 manifest with one atomic rename, so readers always see a complete version and
 a failed write leaves the previous version intact.  Rewriting a table that is
 being read never happens: each version writes into a fresh folder.
@@ -24,6 +25,8 @@ from flightlens.sources import storage
 _PART = "__partition"
 _ALL = "*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: A partition of so many data folders is rewritten as one by the next upsert that touches it.
+MAX_FOLDERS = 32
 
 
 def _partition_name(value) -> str:
@@ -100,7 +103,7 @@ class KeyedTable:
             dirs = {k: v for k, v in dirs.items() if k in wanted}
         if not dirs:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/{d}" for d in dirs.values()]
+        paths = [f"{self.path}/{d}" for folders in dirs.values() for d in _folders(folders)]
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writing --------------------------------------------------------------
@@ -115,6 +118,7 @@ class KeyedTable:
         writer: str | None = None,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         partitions: Sequence[int | None] | None = None,
+        arrives_by: Sequence[str] | None = None,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
@@ -132,6 +136,11 @@ class KeyedTable:
         touched, if they are known or may lose all their rows; otherwise they
         are those of ``rows`` and ``delete_keys``.
 
+        ``arrives_by`` names key columns whose values mostly arrive once, such
+        as the file that a line comes from.  If none of the incoming values is
+        stored, the rows are added without rewriting the stored ones.  It goes
+        with none of ``order_by``, ``delete_keys`` and ``merge``.
+
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
         beyond it, nothing is written: replaying a batch after a restart adds
@@ -165,6 +174,9 @@ class KeyedTable:
         else:
             stored = None
 
+        adds = arrives_by is not None and stored is not None and self._only_adds(current, touched_names, stored, rows, arrives_by)
+        if adds:
+            stored = None
         if merge is not None:
             stored = rows.where(F.lit(False)) if stored is None else stored
             merged = merge(stored, rows).select(*rows.columns)
@@ -191,13 +203,15 @@ class KeyedTable:
                 for n in storage.list_names(self.spark, data_abs)
                 if n.startswith(_PART + "=")
             }
-            parts = dict(current["partitions"]) if current is not None else {}
-            for name in touched_names:
-                parts.pop(name, None)
-            parts.update(written)
         else:
             merged.write.parquet(data_abs)
-            parts = {_ALL: data_rel}
+            written = {_ALL: data_rel}
+        parts = dict(current["partitions"]) if current is not None else {}
+        if not adds:
+            for name in touched_names:
+                parts.pop(name, None)
+        for name, folder in written.items():
+            parts[name] = [*_folders(parts.get(name, [])), folder]
 
         manifest = {
             "version": version,
@@ -227,6 +241,12 @@ class KeyedTable:
             return False
         return _marker_key(last) >= _marker_key(batch)
 
+    def _only_adds(self, current: dict, touched: Sequence[str], stored: DataFrame, rows: DataFrame, by: Sequence[str]) -> bool:
+        """True when no stored row shares its values of ``by`` with an incoming row, and no partition has too many folders."""
+        if any(len(_folders(current["partitions"].get(name, []))) >= MAX_FOLDERS for name in touched):
+            return False
+        return stored.select(*by).distinct().join(rows.select(*by).distinct(), list(by), "left_semi").isEmpty()
+
     def _merge(self, stored: DataFrame | None, rows: DataFrame, order_by) -> DataFrame:
         if order_by is None:
             rows = rows.dropDuplicates(self.keys)
@@ -238,5 +258,10 @@ class KeyedTable:
         return both.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def _folders(entry: str | Sequence[str]) -> list[str]:
+    """The data folders of a manifest's partition; older manifests name a single one."""
+    return [entry] if isinstance(entry, str) else list(entry)
+
+
 def _marker_key(marker):
     return (0, marker) if isinstance(marker, int) else (1, str(marker))

@@ -117,3 +117,18 @@ def test_rows_of_a_partition_are_written_together(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["id"], partition_by="part")
     table.upsert(spark.range(0, 4000, 1, 16).selectExpr("id", "cast(id % 5 as int) as part"))
     assert len(table.read().inputFiles()) == 5 and table.read().count() == 4000
+
+
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_new_members_are_added_and_repeated_ones_replaced(spark, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["member", "n"], partition_by=partition_by)
+
+    def put(*rows):
+        table.upsert(spark.createDataFrame(rows, "member string, n int, year int, v string"), arrives_by=["member"])
+        return {(r.member, r.n): r.v for r in table.read().collect()}, set(table.read().inputFiles())
+
+    _, first = put(("a", 1, 2007, "a1"), ("a", 2, 2008, "a2"))
+    rows, second = put(("b", 1, 2008, "b1"))
+    assert rows == {("a", 1): "a1", ("a", 2): "a2", ("b", 1): "b1"} and first < second
+    rows, third = put(("a", 2, 2008, "new"), ("c", 1, 2008, "c1"))
+    assert rows == {("a", 1): "a1", ("a", 2): "new", ("b", 1): "b1", ("c", 1): "c1"} and not second <= third
