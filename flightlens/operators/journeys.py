@@ -1,23 +1,31 @@
 """Earliest arrivals over the timetable, with any number of connecting flights.
 
-The search widens by one flight per step: an airport's earliest arrival with
-up to k flights follows from the earliest arrivals with up to k - 1.  Searches
-from one airport on one day share their steps, so the rows kept are bounded by
-airports x airports x days, however many travellers ask.
+The timetable is cut into windows of whole days that hold a bounded number of
+flights.  Each window is swept once in order of time for all travellers who
+are under way in it; only those who have not arrived by its end go on to the
+next one.  So the work grows with the flights, not with the pairs of airports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import fields
 from flightlens.operators import trips
-from flightlens.session import cut_lineage
+from flightlens.session import cut_lineage, store_rows
 
 DAY = 24 * 60
 #: Minutes between the arrival of one flight and the departure of the next.
 CONNECTION = 30
+#: About so many flights are swept in one go; a window is at least a day.
+WINDOW_FLIGHTS = 100_000
+#: A number of flights and a minute beyond all others.
+NEVER = np.iinfo("int32").max
+
+SEARCH_ROWS = "window long, start string, day long, airport string, last long, due long, n_flights int"
 
 
 def timetable(flights: DataFrame) -> DataFrame:
@@ -36,68 +44,123 @@ def timetable(flights: DataFrame) -> DataFrame:
     )
 
 
-def onward_flights(scheduled: DataFrame, first_day: int) -> DataFrame:
-    """For every airport and day, all ways to go on: src, day, dst, leaves, due.
+def sweep_window(flights: pd.DataFrame, rows: pd.DataFrame, window: int, end: int) -> pd.DataFrame:
+    """Follow the travellers of each search through the flights of one window, which ends at minute ``end``.
 
-    Besides the day's flights, each route has one row for whoever stays until
-    a later day: the earliest arrival of all its later flights.  So a traveller
-    finds the way on by airport and day alone, however long the wait.
+    A search is a start and a day.  Its ``rows`` with ``due`` are the arrivals known so far, those without
+    it the airports still asked for, whose last arrival falls into window ``last``.  Arrivals that are found
+    come back without a window, the rows of unfinished searches with the next one.
     """
-    day = F.floor(F.col("leaves") / DAY)
-    flights = scheduled.groupBy("src", "dst", "leaves").agg(F.min("due").alias("due")).withColumn("day", day)
-    route = Window.partitionBy("src", "dst").orderBy("day")
-    later = (
-        flights.groupBy("src", "dst", "day")
-        .agg(F.min("due").alias("due"))
-        .select(
-            "src",
-            "dst",
-            F.min("due").over(route.rowsBetween(0, Window.unboundedFollowing)).alias("due"),
-            F.greatest(F.lag("day").over(route), F.lit(first_day)).alias("from_day"),
-            (F.col("day") - 1).alias("to_day"),
-        )
-        .where(F.col("from_day") <= F.col("to_day"))
-        .select("src", "dst", "due", F.explode(F.sequence("from_day", "to_day")).alias("day"))
-    )
-    return flights.where(F.col("day") >= first_day).unionByName(later.withColumn("leaves", (F.col("day") + 1) * DAY))
+    keys = rows[["start", "day"]].drop_duplicates(ignore_index=True)
+    search = pd.MultiIndex.from_frame(keys).get_indexer(pd.MultiIndex.from_frame(rows[["start", "day"]]))
+    codes, airports = pd.factorize(pd.concat([flights.src, flights.dst, rows.airport]))
+    src, dst, place = np.split(codes, [len(flights), 2 * len(flights)])
+    shape = len(airports), len(keys)
+    asked = rows.due.isna().to_numpy()
+    last = np.full(shape, -1)
+    last[place[asked], search[asked]] = rows["last"][asked]
+    wanted = last >= 0
+    left = np.count_nonzero(wanted)
+
+    # Known arrivals at one place and moment come in together, like the passengers of a flight.
+    known = pd.DataFrame({"place": place, "due": rows.due, "search": search, "n": rows.n_flights})[~asked]
+    aboard, known_to, known_due = {}, [], []
+    for i, ((to, due), group) in enumerate(known.groupby(["place", "due"]), len(flights)):
+        aboard[i] = np.full(len(keys), NEVER, "int32")
+        np.minimum.at(aboard[i], group.search.to_numpy(), group.n.to_numpy("int32"))
+        known_to.append(to)
+        known_due.append(due)
+    to = np.concatenate([dst, np.array(known_to, "int64")])
+    due = np.concatenate([flights.due.to_numpy("int64"), np.array(known_due, "int64")])
+
+    # Who arrives in time for a departure comes before it.
+    arriving = np.flatnonzero(due + CONNECTION < end)
+    moments = np.concatenate([due[arriving] + CONNECTION, flights.leaves.to_numpy("int64")])
+    events = np.concatenate([arriving, -1 - np.arange(len(flights))])
+    order = np.lexsort([events < 0, moments])
+    fewest = np.full(shape, NEVER, "int32")
+    reached, n_flights = np.full(shape, NEVER), np.full(shape, NEVER)
+    visited, settled = [False] * len(airports), -NEVER
+    for moment, event in zip(moments[order].tolist(), events[order].tolist()):
+        if not left and moment > settled:
+            break
+        if event < 0:
+            if visited[src[-1 - event]]:
+                here = fewest[src[-1 - event]]
+                aboard[-1 - event] = here + (here < NEVER)
+        elif event in aboard:
+            count, at = aboard.pop(event), to[event]
+            better = count < fewest[at]
+            if better.any():
+                visited[at] = True
+                first = better & wanted[at] & (reached[at] >= due[event])
+                if first.any():
+                    left -= np.count_nonzero(reached[at][first] == NEVER)
+                    settled = moment
+                    reached[at][first] = due[event]
+                    n_flights[at][first] = count[first]
+                np.minimum(fewest[at], count, out=fewest[at])
+
+    def result(place, search, **values):
+        return pd.DataFrame({"start": keys.start.to_numpy()[search], "day": keys.day.to_numpy()[search], "airport": airports[place], **values})
+
+    found = np.nonzero(reached < NEVER)
+    parts = [result(*found, due=reached[found], n_flights=n_flights[found])]
+    still = wanted & (reached == NEVER) & (last > window)
+    goes_on = still.any(axis=0)
+    if goes_on.any():
+        asked, here = np.nonzero(still), np.nonzero((fewest < NEVER) & goes_on)
+        parts.append(result(*asked, window=window + 1, last=last[asked]))
+        parts.append(result(*here, window=window + 1, due=end - CONNECTION, n_flights=fewest[here]))
+        for event, count in aboard.items():
+            (who,) = np.nonzero((count < fewest[to[event]]) & goes_on)
+            if len(who):
+                parts.append(result(np.full(len(who), to[event]), who, window=window + 1, due=due[event], n_flights=count[who]))
+    columns = [c.split()[0] for c in SEARCH_ROWS.split(", ")]
+    return pd.concat(parts).reindex(columns=columns).astype({c: "Int64" for c in ("window", "last", "due", "n_flights")})
 
 
 def earliest_arrivals(scheduled: DataFrame, starts: DataFrame) -> DataFrame:
-    """The earliest arrival at every airport from each start, and the fewest flights that reach it.
+    """The earliest arrival from each start, and the fewest flights that reach it.
 
     ``scheduled`` is a :func:`timetable`; ``starts`` holds ``start`` (an airport) and ``day`` (days since
-    1970), from whose midnight on one can leave.  Returns start, day, airport, due, n_flights; the start
-    itself has no flights.  Unreachable airports have no row.
+    1970), from whose midnight on one can leave, and may hold ``airport``, the one to reach; without it,
+    every airport is.  Returns start, day, airport, due, n_flights; the start itself has no flights.
+    Unreachable airports have no row.
     """
-    starts = cut_lineage(starts.select("start", F.col("day").cast("long")).distinct())
-    first_day = starts.agg(F.min("day")).collect()[0][0]
-    if first_day is None:
-        return starts.select("start", "day", F.lit("").alias("airport"), F.lit(0).cast("long").alias("due"), F.lit(0).alias("n_flights"))
-    onward = cut_lineage(onward_flights(scheduled, first_day).withColumnRenamed("day", "on"))
-    key = ["start", "day", "airport"]
-    reached = starts.select("start", "day", F.col("start").alias("airport"), (F.col("day") * DAY - CONNECTION).alias("due"))
-    reached = newest = reached.withColumn("n_flights", F.lit(0))
-    while not newest.isEmpty():
-        ready = F.col("at.due") + CONNECTION
-        # A later day's flights leave after any moment of this day.
-        step = (
-            newest.alias("at")
-            .join(onward.alias("next"), (F.col("at.airport") == F.col("src")) & (F.floor(ready / DAY) == F.col("on")))
-            .where(F.col("leaves") >= ready)
-            .select("start", "day", F.col("dst").alias("airport"), F.col("next.due").alias("new"), F.col("n_flights") + 1)
-            .toDF(*key, "new", "n_flights")
-        )
-        known = reached.select(*key, F.col("due").alias("old"))
-        better = (
-            step.unionByName(known, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.min("new").alias("due"), F.min("old").alias("old"), F.max("n_flights").alias("n_flights"))
-            .where(F.col("due").isNotNull() & (F.col("old").isNull() | (F.col("due") < F.col("old"))))
-        )
-        newest = cut_lineage(better.select(*key, "due", "n_flights"))
-        reached = reached.unionByName(newest)
-    best = reached.groupBy(*key).agg(F.min(F.struct("due", "n_flights")).alias("best"))
-    return best.select(*key, "best.*")
+    scheduled = store_rows(scheduled.groupBy("src", "dst", "leaves").agg(F.min("due").alias("due")), "timetable")
+    if "airport" not in starts.columns:
+        airports = scheduled.select(F.explode(F.array("src", "dst")).alias("airport"))
+        starts = starts.crossJoin(airports.unionByName(starts.select(F.col("start").alias("airport"))).distinct())
+    starts = starts.select("start", F.col("day").cast("long"), "airport").distinct()
+    size = scheduled.agg(F.count("*").alias("n"), F.min("leaves").alias("first"), F.max("leaves").alias("last")).first()
+    origin = (size.first or 0) // DAY * DAY
+    days = ((size["last"] or 0) - origin) // DAY + 1
+    length = max(1, days * WINDOW_FLIGHTS // max(size.n, 1)) * DAY
+
+    def window(minute):
+        return F.greatest(F.floor((minute - origin) / length), F.lit(0).cast("long"))
+
+    def sweep(key, rows, flights):
+        if rows.empty:
+            return pd.DataFrame(columns=[c.split()[0] for c in SEARCH_ROWS.split(", ")])
+        return sweep_window(flights, rows, key[0], origin + (key[0] + 1) * length)
+
+    flights = scheduled.withColumn("window", window(F.col("leaves")))
+    lasts = scheduled.groupBy(F.col("dst").alias("airport")).agg(window(F.max("due") + CONNECTION).alias("last"))
+    asked = starts.join(lasts, "airport", "left").withColumn("window", window(F.col("day") * DAY))
+    asked = asked.withColumn("last", F.greatest("last", "window"))
+    begun = asked.select("window", "start", "day").distinct().withColumn("airport", F.col("start"))
+    begun = begun.withColumn("due", F.col("day") * DAY - CONNECTION).withColumn("n_flights", F.lit(0))
+    under_way = cut_lineage(asked.unionByName(begun, allowMissingColumns=True))
+    found = under_way.where(F.lit(False))
+    while not under_way.isEmpty():
+        busy = flights.join(under_way.select("window").distinct(), "window", "left_semi")
+        swept = under_way.groupBy("window").cogroup(busy.groupBy("window")).applyInPandas(sweep, SEARCH_ROWS)
+        swept = cut_lineage(swept)
+        found = found.unionByName(swept.where(F.col("window").isNull()))
+        under_way = swept.where(F.col("window").isNotNull())
+    return found.select("start", "day", "airport", "due", "n_flights")
 
 
 def requested_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Earliest arrivals equal a plain search over the same flights."""
 
 import datetime as dt
+import random
+from pathlib import Path
 
 import pytest
 
 from flightlens.plans import flights as plans
 from flightlens.operators import journeys
+from flightlens.session import checkpoint_dir
 
 MIDNIGHT = dt.datetime(1970, 1, 1)
 
@@ -67,3 +70,36 @@ def test_connections_midnight_and_fewest_flights(spark):
     got = {r.airport: (r.due - midnight, r.n_flights) for r in journeys.earliest_arrivals(scheduled, starts).collect()}
     assert got["CCC"] == (780, 2) and got["FFF"] == (1440, 3) and got["GGG"] == (10 * 1440 + 60, 4) and "HHH" not in got
     assert journeys.earliest_arrivals(scheduled, starts.limit(0)).count() == 0
+
+
+def test_searches_go_on_from_window_to_window(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = set()
+    for _ in range(700):
+        leaves = rng.randrange(40 * 1440)
+        # Many connect with no minute to spare, and some cross midnight.
+        rows.add((*rng.sample("ABCDEFGHIJKLMNOP", 2), leaves // 30 * 30, leaves // 30 * 30 + rng.choice([0, 30, 60, 300, 1400])))
+    starts = [(a, day) for a in "ABCQ" for day in (-3, 0, 7, 38, 60)]
+    scheduled = spark.createDataFrame(sorted(rows), "src string, dst string, leaves long, due long")
+    expected = {(a, day, to): found for a, day in starts for to, found in search(sorted(rows), a, day).items()}
+    for size in (150, 100_000):
+        monkeypatch.setattr(journeys, "WINDOW_FLIGHTS", size)
+        found = journeys.earliest_arrivals(scheduled, spark.createDataFrame(starts, "start string, day long")).collect()
+        assert {(r.start, r.day, r.airport): (r.due, r.n_flights) for r in found} == expected
+        assert len(found) == len(expected)
+
+
+def test_rows_kept_grow_with_the_flights_and_searches(spark):
+    """A traveller who waits for weeks takes no row per route and day."""
+    names = [f"{i:03d}" for i in range(60)]
+    flights = [(a, b, day * 1440 + 600, day * 1440 + 700) for day in (0, 900) for a in names for b in names if a != b]
+    scheduled = spark.createDataFrame(flights, "src string, dst string, leaves long, due long")
+    starts = spark.createDataFrame([("000", 1, "001")], "start string, day long, airport string")
+    before = stored_bytes(spark)
+    assert [tuple(r) for r in journeys.earliest_arrivals(scheduled, starts).collect()] == [("000", 1, "001", 900 * 1440 + 700, 1)]
+    assert stored_bytes(spark) - before < 1_000_000
+
+
+def stored_bytes(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
