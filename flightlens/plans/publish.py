@@ -40,10 +40,10 @@ class Publication:
         self.folder = folder
         self.tables: dict[str, KeyedTable] = {}
 
-    def put(self, name: str, rows: DataFrame, keys: list[str], partition_by: str | None = None) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, keys: list[str], partition_by: str | None = None, unique: bool = False) -> DataFrame:
         """Publish ``rows`` and return them as read back, so that later results build on what is stored."""
         table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition_by)
-        table.upsert(rows, replace=True)
+        table.upsert(rows, replace=True, unique=unique)
         self.tables[name] = table
         return table.read()
 
@@ -101,7 +101,8 @@ def publish_results(
     out.put("top_carriers_by_route", top, ["origin", "dest", "rank"])
 
     best = out.put("best_flights", trips.best_flights(flights), trips.BEST_KEY)
-    out.put("two_leg_trips", trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"])
+    # Far more trips than flights: each pairs two rows of the best flights, whose keys make its own unique.
+    out.put("two_leg_trips", trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"], unique=True)
     out.put("plan_trips", trips.plan_trips(best, requests), ["request_id"])
 
     out.put("empirical_ccdf", dist.empirical_ccdf(sample, "n_flights"), ["x"])

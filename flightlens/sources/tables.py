@@ -119,6 +119,7 @@ class KeyedTable:
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         partitions: Sequence[int | None] | None = None,
         arrives_by: Sequence[str] | None = None,
+        unique: bool = False,
     ) -> int | None:
         """Publish a new version where ``rows`` replace the stored rows by key.
 
@@ -141,6 +142,9 @@ class KeyedTable:
         stored, the rows are added without rewriting the stored ones.  It goes
         with none of ``order_by``, ``delete_keys`` and ``merge``.
 
+        ``unique`` says that no two of the ``rows`` share a key, which spares
+        a large table the shuffle that looks for repeats.
+
         ``batch`` is an increasing marker of the input applied (a batch id or
         a load day).  When the newest version already records a marker at or
         beyond it, nothing is written: replaying a batch after a restart adds
@@ -181,7 +185,7 @@ class KeyedTable:
             stored = rows.where(F.lit(False)) if stored is None else stored
             merged = merge(stored, rows).select(*rows.columns)
         else:
-            merged = self._merge(stored, rows, order_by)
+            merged = self._merge(stored, rows, order_by, unique)
         if delete_keys is not None:
             merged = merged.join(delete_keys.select(*self.keys).distinct(), self.keys, "left_anti")
 
@@ -247,9 +251,9 @@ class KeyedTable:
             return False
         return stored.select(*by).distinct().join(rows.select(*by).distinct(), list(by), "left_semi").isEmpty()
 
-    def _merge(self, stored: DataFrame | None, rows: DataFrame, order_by) -> DataFrame:
+    def _merge(self, stored: DataFrame | None, rows: DataFrame, order_by, unique: bool) -> DataFrame:
         if order_by is None:
-            rows = rows.dropDuplicates(self.keys)
+            rows = rows if unique else rows.dropDuplicates(self.keys)
             if stored is None:
                 return rows
             return stored.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.changes import count_changes
@@ -31,6 +32,17 @@ def test_counts_of_a_small_table(spark):
     assert tuple(count_changes(none, none, ["k"]).first()) == (0, 0, 0, 0)
 
 
+def test_trips_are_published_without_looking_for_repeats(spark, sf0001, tmp_path, monkeypatch):
+    searched = []
+    drop = DataFrame.dropDuplicates
+    monkeypatch.setattr(DataFrame, "dropDuplicates", lambda rows, keys=None: searched.append(keys) or drop(rows, keys))
+    trips = publish.Publication(spark, str(tmp_path))
+    best = QUESTIONS["best_flights"](spark, sf0001)
+    key = ["x", "y", "z", "leg1_date"]
+    stored = trips.put("two_leg_trips", publish.trips.two_leg_trips(best), key, unique=True)
+    assert key not in searched and stored.count() == stored.select(*key).distinct().count()
+
+
 def as_dict(rows, keys):
     return {tuple(r[k] for k in keys): r.asDict() for r in rows.collect()}
 
