@@ -34,6 +34,13 @@ TRIP_COLUMNS = [
     "leg2_arr_delay",
 ]
 STOPOVER_DAYS = 2
+#: Trips with the same stopover and first date pair every first leg with every second leg:
+#: per leg, its own key column and its other columns.
+TRIP_STOP = ["y", "leg1_date"]
+TRIP_LEGS = [
+    ("x", [f"leg1_{c}" for c in LEG_FIELDS]),
+    ("z", ["leg2_date", *[f"leg2_{c}" for c in LEG_FIELDS]]),
+]
 
 
 def best_flights(flights: DataFrame) -> DataFrame:
@@ -42,7 +49,8 @@ def best_flights(flights: DataFrame) -> DataFrame:
     Only flights with two three-character codes and a valid scheduled time
     take part.  Ties go to the earlier scheduled time, then the carrier, then
     the flight number (text order).  One aggregation: ``min`` over a struct
-    led by the delay, with partial aggregation before the shuffle.
+    led by the delay, with partial aggregation before the shuffle.  A hash of
+    the key leads the grouping, as numbers sort faster than the key's columns.
     """
     eligible = flights.where(
         fields.is_airport_code("origin")
@@ -50,7 +58,7 @@ def best_flights(flights: DataFrame) -> DataFrame:
         & F.col("crs_dep_time").isNotNull()
         & F.col("arr_delay").isNotNull()
     ).withColumn("am_pm", fields.half_day("crs_dep_time"))
-    best = eligible.groupBy(*BEST_KEY).agg(
+    best = eligible.groupBy(F.xxhash64(*BEST_KEY), *BEST_KEY).agg(
         F.min(F.struct("arr_delay", "crs_dep_time", "carrier", "flight_num")).alias("b")
     )
     return best.select(

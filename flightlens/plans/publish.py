@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flightlens.functions import fields
 from flightlens.operators import aggregates, ranking, trips
 from flightlens.operators import distributions as dist
-from flightlens.operators.changes import count_changes
+from flightlens.operators.changes import count_changes, count_pair_changes
 from flightlens.plans import distributions, network, reports
 from flightlens.session import build_session, checkpoint_dir, cut_lineage
 from flightlens.sources import feed
@@ -40,8 +40,11 @@ class Publication:
         self.folder = folder
         self.tables: dict[str, KeyedTable] = {}
 
-    def put(self, name: str, rows: DataFrame, keys: list[str], partition_by: str | None = None, unique: bool = False) -> DataFrame:
-        """Publish ``rows`` and return them as read back, so that later results build on what is stored."""
+    def put(self, name: str, rows: DataFrame, keys: list[str], partition_by: str | None = None, unique: bool = True) -> DataFrame:
+        """Publish ``rows`` and return them as read back, so that later results build on what is stored.
+
+        Results mostly have one row per key by the way they are computed; only with ``unique`` off are repeats searched for.
+        """
         table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition_by)
         table.upsert(rows, replace=True, unique=unique)
         self.tables[name] = table
@@ -101,9 +104,8 @@ def publish_results(
     out.put("top_carriers_by_route", top, ["origin", "dest", "rank"])
 
     best = out.put("best_flights", trips.best_flights(flights), trips.BEST_KEY)
-    # Far more trips than flights: each pairs two rows of the best flights, whose keys make its own unique.
-    out.put("two_leg_trips", trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"], unique=True)
-    out.put("plan_trips", trips.plan_trips(best, requests), ["request_id"])
+    out.put("two_leg_trips", trips.two_leg_trips(best), ["x", "y", "z", "leg1_date"])
+    out.put("plan_trips", trips.plan_trips(best, requests), ["request_id"], unique=False)
 
     out.put("empirical_ccdf", dist.empirical_ccdf(sample, "n_flights"), ["x"])
     power = out.put_single("fit_power_law", dist.fit_power_law(sample, "n_flights"), "airport_popularity")
@@ -159,10 +161,15 @@ def publication_changes(
     for loaded in (records.where(F.col("loaded_at") < until), records):
         tables = publish_results(spark, loaded, requests, folder, "clean_flight_records", places=None)
         versions.append({name: table.latest_version() for name, table in tables.items()})
-    changes = [
-        count_changes(table.read(versions[0][name]), table.read(versions[1][name]), table.keys).withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    ]
+
+    def changes_of(name: str, table: KeyedTable) -> DataFrame:
+        before, after = (table.read(version[name]) for version in versions)
+        if name == "two_leg_trips":
+            # Far more trips than flights, so they are compared by their legs.
+            return count_pair_changes(before, after, trips.TRIP_STOP, trips.TRIP_LEGS)
+        return count_changes(before, after, table.keys)
+
+    changes = [changes_of(name, table).withColumn("table_name", F.lit(name)) for name, table in tables.items()]
     return reduce(DataFrame.unionByName, changes).select("table_name", "n_rows", "n_added", "n_removed", "n_changed")
 
 

@@ -70,10 +70,12 @@ def current_versions(records: DataFrame, columns: list[str]) -> DataFrame:
     One aggregation keyed by the flight: ``max`` over a struct led by the
     version order picks the winner, and partial aggregation collapses repeats
     and older versions before the shuffle.  ``columns`` are carried along.
+    The aggregation sorts its rows; a hash of the key comes first, because
+    numbers that hardly repeat sort much faster than the key's own columns.
     """
     carried = [c for c in columns if c not in FLIGHT_KEY and c not in ("loaded_at", "record_id")]
     latest = F.max(F.struct("loaded_at", "record_id", *carried)).alias("v")
-    return records.groupBy(*FLIGHT_KEY).agg(latest).select(
+    return records.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY).agg(latest).select(
         *FLIGHT_KEY,
         F.col("v.loaded_at").alias("loaded_at"),
         F.col("v.record_id").alias("record_id"),

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.changes import count_changes
+from flightlens.operators.changes import count_changes, count_pair_changes
 from flightlens.plans import publish
 from flightlens.plans.catalog import QUESTIONS
 
@@ -43,6 +43,25 @@ def test_trips_are_published_without_looking_for_repeats(spark, sf0001, tmp_path
     assert key not in searched and stored.count() == stored.select(*key).distinct().count()
 
 
+def test_changed_pairs_are_counted_from_their_parts(spark):
+    schema = "y string, day int, x string, a double, z string, b string"
+
+    def pairs(first, second):
+        return [(y, d, x, a, z, b) for y, d, x, a in first for v, e, z, b in second if (y, d) == (v, e)]
+
+    legs = [("H", 1, "A", 1.0), ("H", 1, "B", None), ("H", 1, "C", 3.0), ("H", 2, "A", 1.0), ("K", 1, "A", 0.0)]
+    onward = [("H", 1, "P", "p"), ("H", 1, "Q", "q"), ("H", 2, "P", "p"), ("K", 1, "P", None)]
+    later_legs = [("H", 1, "A", 1.0 + 1e-9), ("H", 1, "B", 2.0), ("H", 1, "D", 3.0), ("H", 3, "A", 1.0), ("K", 1, "A", 0.0)]
+    later_onward = [("H", 1, "P", "p"), ("H", 1, "Q", "changed"), ("H", 1, "R", "r"), ("H", 3, "P", "p"), ("K", 1, "P", None)]
+    before = spark.createDataFrame(pairs(legs, onward), schema)
+    after = spark.createDataFrame(pairs(later_legs, later_onward), schema)
+    keys, parts = ["y", "day"], [("x", ["a"]), ("z", ["b"])]
+    found = count_pair_changes(before, after, keys, parts)
+    assert tuple(found.first()) == tuple(count_changes(before, after, ["x", "z", *keys]).first()) == (11, 6, 3, 3)
+    none = before.limit(0)
+    assert tuple(count_pair_changes(none, none, keys, parts).first()) == (0, 0, 0, 0)
+
+
 def as_dict(rows, keys):
     return {tuple(r[k] for k in keys): r.asDict() for r in rows.collect()}
 
